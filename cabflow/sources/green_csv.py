@@ -132,12 +132,13 @@ def green_malformed(lines: DataFrame) -> DataFrame:
     )
 
 
-def _duckdb_field(i: int, kind: str) -> tuple[str, str]:
+def _duckdb_field(i: int, kind: str, strict: bool) -> tuple[str, str]:
     """(value, ok) DuckDB expressions for field ``i`` (1-based) of the unquoted list ``u``."""
     v = f"coalesce(u[{i}], '')"
     if kind == "int":
+        pattern = "[+-]?[0-9]+" if strict else "[+-]?[0-9]+(\\.0*)?"
         val = (
-            f"CASE WHEN regexp_full_match({v}, '[+-]?[0-9]+(\\.0*)?') "
+            f"CASE WHEN regexp_full_match({v}, '{pattern}') "
             f"THEN TRY_CAST(regexp_extract({v}, '^([+-]?[0-9]+)', 1) AS INTEGER) END"
         )
     elif kind == "double":
@@ -146,8 +147,9 @@ def _duckdb_field(i: int, kind: str) -> tuple[str, str]:
             f"THEN TRY_CAST({v} AS DOUBLE) END"
         )
     elif kind == "timestamp":
+        sep = " " if strict else "[ T]"
         val = (
-            f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+            f"CASE WHEN regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}{sep}[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
             f"THEN TRY_CAST(replace({v}, 'T', ' ') AS TIMESTAMP) END"
         )
     else:
@@ -156,12 +158,22 @@ def _duckdb_field(i: int, kind: str) -> tuple[str, str]:
     return val, f"({v} = '' OR {val} IS NOT NULL)"
 
 
-def _duckdb_green_trips_sql() -> str:
-    fields = [_duckdb_field(i + 1, t) for i, (_, t) in enumerate(GREEN_COLUMNS)]
+def _duckdb_classified_sql(strict: bool) -> str:
+    """DuckDB SQL classifying every green line: is_header, is_skip, ok and typed values."""
+    fields = [_duckdb_field(i + 1, t, strict) for i, (_, t) in enumerate(GREEN_COLUMNS)]
     values = ",\n    ".join(f"{val} AS {name}" for (val, _), name in zip(fields, GREEN_NAMES))
     oks = " AND ".join(ok for _, ok in fields)
+    if strict:
+        shape = f"n = {N_FIELDS}"
+        skip = "false"
+    else:
+        shape = f"n >= {N_FIELDS} AND len(list_filter(u[{N_FIELDS + 1}:], lambda x: x <> '')) = 0"
+        skip = "(line = '' OR starts_with(line, '#'))"
     return f"""
-SELECT file_name, line_no,
+SELECT file_name, line_no, line,
+    regexp_replace(line, '^\\x{{FEFF}}', '') = '{GREEN_HEADER}' AS is_header,
+    {skip} AS is_skip,
+    ({shape} AND {oks}) AS ok,
     {values},
     CAST(regexp_extract(file_name, '(\\d{{4}})-(\\d{{2}})', 1) AS INTEGER) AS year,
     CAST(regexp_extract(file_name, '(\\d{{4}})-(\\d{{2}})', 2) AS INTEGER) AS month
@@ -169,12 +181,22 @@ FROM (
   SELECT file_name, line_no, line, len(f) AS n,
          list_transform(f, lambda x: regexp_replace(x, '^"(.*)"$', '\\1')) AS u
   FROM (SELECT file_name, line_no, line, string_split(line, ',') AS f FROM green_csv_lines)
-  WHERE regexp_replace(line, '^\\x{{FEFF}}', '') <> '{GREEN_HEADER}'
-    AND line <> '' AND NOT starts_with(line, '#')
 )
-WHERE n >= {N_FIELDS} AND len(list_filter(u[{N_FIELDS + 1}:], lambda x: x <> '')) = 0 AND {oks}
 """
 
 
 # DuckDB SQL for the well-formed green lines as typed trips (same rules as ``green_trips``).
-GREEN_TRIPS_SQL = _duckdb_green_trips_sql()
+GREEN_TRIPS_SQL = f"""SELECT file_name, line_no, {", ".join(GREEN_NAMES)}, year, month
+FROM ({_duckdb_classified_sql(False)}) WHERE NOT is_header AND NOT is_skip AND ok"""
+
+# DuckDB SQL for the malformed green lines (same rules as ``green_malformed``).
+GREEN_MALFORMED_SQL = f"""SELECT file_name, line_no, line
+FROM ({_duckdb_classified_sql(False)}) WHERE NOT is_header AND NOT is_skip AND NOT ok"""
+
+# DuckDB SQL for the strict per-file load report (same rules as ``strict_file_report``).
+GREEN_STRICT_REPORT_SQL = f"""SELECT file_name,
+  COUNT(*) FILTER (WHERE NOT is_header) AS data_lines,
+  COUNT(*) FILTER (WHERE NOT is_header AND NOT ok) AS bad_lines,
+  MIN(line_no) FILTER (WHERE NOT is_header AND NOT ok) AS first_bad_line,
+  COUNT(*) FILTER (WHERE NOT is_header AND NOT ok) = 0 AS loaded
+FROM ({_duckdb_classified_sql(True)}) GROUP BY file_name"""
