@@ -35,6 +35,11 @@ def run_database(spark: SparkSession, name: str) -> tuple[str, str]:
     return db, folder
 
 
+def run_folder_of(folder: str, name: str) -> str:
+    """A new folder for one step inside a job's folder."""
+    return f"{folder}/{name}-{uuid.uuid4().hex[:10]}"
+
+
 def create_table(spark: SparkSession, table: str, columns: Sequence[tuple[str, str]], location: str,
                  partition_by: Sequence[str] = (), comments: dict | None = None) -> str:
     """``CREATE TABLE IF NOT EXISTS`` a typed Parquet table at ``location``.

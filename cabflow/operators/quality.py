@@ -73,10 +73,14 @@ def check_accepted_values(df: DataFrame, col: str, values: Iterable) -> DataFram
     return check_report(df, [Check("accepted_values", col, tuple(values))])
 
 
-def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose key has a null or occurs more than once (one shuffle on the key)."""
+def check_primary_key(df: DataFrame, keys: Sequence[str], nulls_violate: bool = True) -> DataFrame:
+    """Rows whose key has a null or occurs more than once (one shuffle on the key).
+
+    With ``nulls_violate=False`` a null key part is an ordinary value and only
+    repeated keys count, which suits keys that hold a null group by design.
+    """
     any_null = F.lit(False)
-    for k in keys:
+    for k in keys if nulls_violate else []:
         any_null = any_null | F.col(k).isNull()
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     bad = per_key.agg(

@@ -43,9 +43,8 @@ def _unquote(field: Column) -> Column:
     return F.regexp_replace(field, r'^"(.*)"$', "$1")
 
 
-def _typed(raw: Column, kind: str, strict: bool) -> tuple[Column, Column]:
-    """(value, ok) for one unquoted field; empty text is null and always ok."""
-    empty = raw == F.lit("")
+def _parse(raw: Column, kind: str, strict: bool) -> Column:
+    """Typed value of one unquoted field; null when empty or unparsable."""
     if kind == "int":
         pattern = _INT_STRICT if strict else _INT_LENIENT
         value = F.when(
@@ -62,47 +61,51 @@ def _typed(raw: Column, kind: str, strict: bool) -> tuple[Column, Column]:
         )
     else:
         value = raw
-    value = F.when(~empty, value)
-    ok = empty | value.isNotNull()
-    return value, ok
+    return F.when(raw != F.lit(""), value)
 
 
 def classify_green_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Adds ``kind`` and the 20 typed green columns to a table of CSV lines.
 
     Typed columns are null unless ``kind = 'row'``.  The input needs ``line``; all
-    its other columns are kept.
+    its other columns are kept.  The parse runs as three narrow projections (split
+    and unquote once, type each field once, then classify) so every field is parsed
+    a single time and the generated code stays small.
     """
-    line = F.col("line")
-    fields = F.split(line, ",", -1)
-    n = F.size(fields)
-    is_header = F.regexp_replace(line, f"^{BOM}", "") == F.lit(GREEN_HEADER)
+    keep = [F.col(f"`{c}`") for c in lines.columns]
+    fields = F.transform(F.split(F.col("line"), ",", -1), _unquote)
+    staged = lines.withColumn("_f", fields)
+
+    raws = [F.coalesce(F.get(F.col("_f"), i), F.lit("")) for i in range(N_FIELDS)]
+    staged = staged.select(
+        *keep, "_f",
+        *[_parse(raw, t, strict).alias(f"_v{i}") for i, (raw, (_, t)) in enumerate(zip(raws, GREEN_COLUMNS))],
+    )
 
-    raws = [_unquote(F.get(fields, i)) for i in range(N_FIELDS)]
-    typed = [_typed(F.coalesce(r, F.lit("")), t, strict) for r, (_, t) in zip(raws, GREEN_COLUMNS)]
     all_ok = F.lit(True)
-    for _, ok in typed:
-        all_ok = all_ok & ok
-
+    for i, raw in enumerate(raws):
+        all_ok = all_ok & ((raw == F.lit("")) | F.col(f"_v{i}").isNotNull())
+    n = F.size(F.col("_f"))
+    line = F.col("line")
     if strict:
         shape_ok = n == N_FIELDS
         skip = F.lit(False)
     else:
         # surplus fields are allowed only when empty
-        surplus = F.filter(F.slice(fields, N_FIELDS + 1, 1 << 30), lambda f: _unquote(f) != F.lit(""))
+        surplus = F.filter(F.slice(F.col("_f"), N_FIELDS + 1, 1 << 30), lambda f: f != F.lit(""))
         shape_ok = (n >= N_FIELDS) & (F.size(surplus) == 0)
         skip = (line == F.lit("")) | line.startswith("#")
-
+    is_header = F.regexp_replace(line, f"^{BOM}", "") == F.lit(GREEN_HEADER)
     kind = (
         F.when(is_header, F.lit("header"))
         .when(skip, F.lit("skip"))
         .when(shape_ok & all_ok, F.lit("row"))
         .otherwise(F.lit("bad"))
     )
-    out = lines.withColumn("kind", kind)
+    staged = staged.withColumn("kind", kind)
     is_row = F.col("kind") == F.lit("row")
-    return out.withColumns(
-        {name: F.when(is_row, value) for name, (value, _) in zip(GREEN_NAMES, typed)}
+    return staged.select(
+        *keep, "kind", *[F.when(is_row, F.col(f"_v{i}")).alias(name) for i, name in enumerate(GREEN_NAMES)]
     )
 
 
