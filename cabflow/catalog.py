@@ -142,16 +142,19 @@ def replace_partitions(spark: SparkSession, table: str, part_col: str, new_rows:
     existing = {
         r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()
     }
-    for value in affected:
-        spec = _partition_spec(part_col, value)
-        text = value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
-        if value in present:
-            loc = f"{side}/{part_col}={text}"
-            if text in existing:
-                spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{loc}'")
-            else:
-                spark.sql(f"ALTER TABLE {table} ADD PARTITION ({spec}) LOCATION '{loc}'")
-        elif text in existing:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({spec})")
+
+    def text(value) -> str:
+        return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
+
+    # one DROP for every affected partition that exists, one ADD for every one with rows
+    drops = [f"PARTITION ({_partition_spec(part_col, v)})" for v in affected if text(v) in existing]
+    adds = [
+        f"PARTITION ({_partition_spec(part_col, v)}) LOCATION '{side}/{part_col}={text(v)}'"
+        for v in affected if v in present
+    ]
+    if drops:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(drops)}")
+    if adds:
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(adds)}")
     spark.catalog.refreshTable(table)
     return sorted(present)
