@@ -65,6 +65,7 @@ def _in_table_order(spark: SparkSession, df: DataFrame, table: str) -> DataFrame
 def truncate_load(spark: SparkSession, batch: DataFrame, table: str) -> str:
     """Empties a table and refills it with ``batch``, keeping the table's schema."""
     _in_table_order(spark, batch, table).write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
     return table
 
 
@@ -73,12 +74,14 @@ def truncate_table(spark: SparkSession, table: str) -> str:
     works for tables stored at an explicit location)."""
     empty = spark.createDataFrame([], spark.table(table).schema)
     empty.write.insertInto(table, overwrite=True)
+    spark.catalog.refreshTable(table)
     return table
 
 
 def append_table(spark: SparkSession, batch: DataFrame, table: str) -> str:
-    """Adds rows (duplicates kept)."""
+    """Adds rows (duplicates kept); the session's file listing of the table is refreshed."""
     _in_table_order(spark, batch, table).write.insertInto(table)
+    spark.catalog.refreshTable(table)
     return table
 
 

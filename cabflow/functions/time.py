@@ -49,3 +49,20 @@ def month_range(start: Column, end: Column) -> Column:
     return F.when(a <= b, F.sequence(a, b, F.expr("INTERVAL 1 MONTH"))).otherwise(
         F.array().cast("array<date>")
     )
+
+
+def ntz(value) -> Column:
+    """A zone-free timestamp literal.
+
+    Python datetimes become zoned literals, which would make Spark cast the
+    zone-free column instead and keep the comparison out of the Parquet scan; a
+    zone-free literal keeps ``col >= literal`` on the bare column, so it is pushed
+    down.
+    """
+    import datetime as _dt
+
+    if isinstance(value, _dt.datetime):
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    if isinstance(value, _dt.date):
+        return F.lit(value.isoformat()).cast("timestamp_ntz")
+    return F.lit(value).cast("timestamp_ntz")

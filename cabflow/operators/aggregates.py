@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions.time import calendar_date, time_bucket, trip_duration
+from cabflow.functions.time import calendar_date, ntz, time_bucket, trip_duration
 
 EXACT = "decimal(38,10)"
 
@@ -60,7 +60,7 @@ def hourly_revenue(trips: DataFrame, ts: str, since=None, keys: Iterable[str] =
     ``since`` keeps pickups at or after that instant; null pickups are dropped then.
     """
     if since is not None:
-        trips = trips.where(F.col(ts) >= F.lit(since).cast("timestamp_ntz"))
+        trips = trips.where(F.col(ts) >= ntz(since))
     return trips.groupBy(
         *keys,
         time_bucket(F.col(ts), "hour").alias("hour"),

@@ -70,6 +70,17 @@ def replace_interval(target: DataFrame, batch: DataFrame, ts: str, start, end) -
     An empty batch clears the interval.
     """
     t = F.col(ts)
-    inside = (t >= F.lit(start)) & (t < F.lit(end))
+    inside = (t >= _bound(start)) & (t < _bound(end))
     kept = target.where(~F.coalesce(inside, F.lit(False)))
     return kept.unionByName(batch.where(inside))
+
+
+def _bound(value):
+    """Literal bound; datetimes become zone-free so the comparison reaches the scan."""
+    import datetime as _dt
+
+    from cabflow.functions.time import ntz
+
+    if isinstance(value, (_dt.datetime, _dt.date)):
+        return ntz(value)
+    return F.lit(value)

@@ -105,11 +105,11 @@ def union_drifting(frames: Iterable[DataFrame], schema=None) -> DataFrame:
 
 def filter_interval(df: DataFrame, ts: str, start, end) -> DataFrame:
     """Keeps ``start <= ts < end`` (bounds may be literals or columns)."""
-    return df.where((F.col(ts) >= F.lit(start)) & (F.col(ts) < F.lit(end)))
+    return df.where((F.col(ts) >= _bound(start)) & (F.col(ts) < _bound(end)))
 
 
 def filter_since(df: DataFrame, ts: str, start) -> DataFrame:
-    return df.where(F.col(ts) >= F.lit(start))
+    return df.where(F.col(ts) >= _bound(start))
 
 
 def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
@@ -117,3 +117,14 @@ def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
     for k, v in conditions.items():
         cond = cond & (F.col(k) == F.lit(v))
     return df.where(cond)
+
+
+def _bound(value):
+    """Literal bound; datetimes become zone-free so the comparison reaches the scan."""
+    import datetime as _dt
+
+    from cabflow.functions.time import ntz
+
+    if isinstance(value, (_dt.datetime, _dt.date)):
+        return ntz(value)
+    return F.lit(value)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow import catalog
-from cabflow.functions.time import calendar_date
+from cabflow.functions.time import calendar_date, ntz
 from cabflow.operators.aggregates import exact_mean, exact_sum
 from cabflow.operators.joins import join_payment_names
 from cabflow.operators.quality import Check, CheckFailed, assert_passed, check_primary_key, check_report
@@ -116,7 +116,7 @@ def stage_rows(raw: DataFrame, lookup: DataFrame, start=None, end=None) -> DataF
     ``taxi_type``, then smallest payment name, nulls last, so green wins over yellow.
     """
     if start is not None:
-        raw = raw.where((F.col("pickup_datetime") >= F.lit(start)) & (F.col("pickup_datetime") < F.lit(end)))
+        raw = raw.where((F.col("pickup_datetime") >= ntz(start)) & (F.col("pickup_datetime") < ntz(end)))
     named = join_payment_names(raw, lookup)
     one = first_per_group(named, TRIP_KEY, [F.asc_nulls_last("taxi_type"), F.asc_nulls_last("payment_type_name")])
     return one.select(*STAGED_NAMES)
@@ -125,7 +125,7 @@ def stage_rows(raw: DataFrame, lookup: DataFrame, start=None, end=None) -> DataF
 def report_rows(staged: DataFrame, start=None, end=None) -> DataFrame:
     """Daily trip count, fare total and mean per taxi type and payment name."""
     if start is not None:
-        staged = staged.where((F.col("pickup_datetime") >= F.lit(start)) & (F.col("pickup_datetime") < F.lit(end)))
+        staged = staged.where((F.col("pickup_datetime") >= ntz(start)) & (F.col("pickup_datetime") < ntz(end)))
     return staged.groupBy(
         calendar_date(F.col("pickup_datetime")).alias("trip_date"), "taxi_type",
         F.col("payment_type_name").alias("payment_type"),
@@ -148,7 +148,7 @@ def layer_checks(lookup: DataFrame, staged: DataFrame, report: DataFrame, raw: D
     report keeps unknown payment codes as a null ``payment_type`` group and staging
     keeps trips with a null fare, and both are valid rows.
     """
-    inside = (F.col("pickup_datetime") >= F.lit(start)) & (F.col("pickup_datetime") < F.lit(end))
+    inside = (F.col("pickup_datetime") >= ntz(start)) & (F.col("pickup_datetime") < ntz(end))
     s = staged.where(inside)
     r = report.where((F.col("trip_date") >= F.lit(_as_dt(start).date())) & (F.col("trip_date") < F.lit(_as_dt(end))))
     raw_check = raw.where(inside).agg(
@@ -258,7 +258,7 @@ class Layers:
         staged = stage_rows(self.spark.table(self.raw), self.spark.table(self.lookup), start, end)
         staged = staged.withColumn("pickup_date", calendar_date(F.col("pickup_datetime")))
         current = self.spark.table(self.staging).where(F.col("pickup_date").isin(days))
-        inside = (F.col("pickup_datetime") >= F.lit(start)) & (F.col("pickup_datetime") < F.lit(end))
+        inside = (F.col("pickup_datetime") >= ntz(start)) & (F.col("pickup_datetime") < ntz(end))
         kept = current.where(~F.coalesce(inside, F.lit(False)))
         catalog.replace_partitions(self.spark, self.staging, "pickup_date", kept.unionByName(staged), days)
         if check:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.time import trip_duration
+from cabflow.functions.time import ntz, trip_duration
 from cabflow.operators.aggregates import count_distinct, distinct_values, profile_columns, row_count
 from cabflow.functions.text import id_as_int
 from cabflow.operators.joins import broadcast_if_small
@@ -24,7 +24,7 @@ def trips_on_day(spark: SparkSession, tables_dir: str, day: str = "2024-01-15")
     start = dt.datetime.strptime(day, "%Y-%m-%d")
     end = start + dt.timedelta(days=1)
     y = T.yellow(spark, tables_dir).select("tpep_pickup_datetime")
-    n = y.where((F.col("tpep_pickup_datetime") >= F.lit(start)) & (F.col("tpep_pickup_datetime") < F.lit(end)))
+    n = y.where((F.col("tpep_pickup_datetime") >= ntz(start)) & (F.col("tpep_pickup_datetime") < ntz(end)))
     return n.agg(F.count(F.lit(1)).alias("trip_count")).select(
         F.lit(start.date()).alias("day"), "trip_count"
     )
@@ -93,8 +93,8 @@ def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     y = T.yellow(spark, tables_dir)
     per_month = y.groupBy(
         "source_file", F.trunc(F.to_date("tpep_pickup_datetime"), "MM").alias("m"),
-        (F.col("tpep_pickup_datetime") < F.lit(dt.datetime(2023, 10, 1))).alias("early"),
-        (F.col("tpep_pickup_datetime") >= F.lit(dt.datetime(2024, 4, 1))).alias("late"),
+        (F.col("tpep_pickup_datetime") < ntz(dt.datetime(2023, 10, 1))).alias("early"),
+        (F.col("tpep_pickup_datetime") >= ntz(dt.datetime(2024, 4, 1))).alias("late"),
     ).agg(F.count(F.lit(1)).alias("n"))
     manifest = broadcast_if_small(
         T.monthly_files(spark, tables_dir).select(F.col("file_name").alias("source_file"), "period")
