@@ -1,9 +1,12 @@
 """Grouped reports.
 
-Money sums are taken over exact decimals and only then turned into doubles, so a
-result does not depend on the order in which partitions are combined; means are
-that exact sum divided by the count.  Spark still runs the usual partial (map-side)
-and final aggregation around one shuffle on the grouping keys.
+Money sums are order-independent: each value is split into whole cents (summed as
+a 64-bit integer, which is exact) and a residual (zero for values with at most two
+decimals, summed as a double).  The result is ``cents / 100 + residual``, which for
+cent amounts is the correctly rounded exact sum, whatever the order in which
+partitions are combined, at the cost of integer additions.  Means are that sum
+divided by the count.  Spark runs the usual partial (map-side) and final
+aggregation around one shuffle on the grouping keys.
 """
 
 from __future__ import annotations
@@ -33,14 +36,20 @@ REVENUE_MEANS = [
 ]
 
 
+def _cents(col: Column) -> Column:
+    return F.rint(col.cast("double") * F.lit(100.0)).cast("bigint")
+
+
 def exact_sum(col: Column) -> Column:
     """Order-independent sum of a double column; null when every value is null."""
-    return F.sum(col.cast(EXACT)).cast("double")
+    cents = _cents(col)
+    residual = col.cast("double") - cents.cast("double") / F.lit(100.0)
+    return F.sum(cents).cast("double") / F.lit(100.0) + F.sum(residual)
 
 
 def exact_mean(col: Column) -> Column:
     """Mean of the non-null values as exact sum / count; null when there are none."""
-    return F.try_divide(F.sum(col.cast(EXACT)).cast("double"), F.count(col).cast("double"))
+    return F.try_divide(exact_sum(col), F.count(col).cast("double"))
 
 
 def monthly_revenue(trips: DataFrame, ts: str = "pickup_datetime", service: str = "service_type") -> DataFrame:

@@ -31,6 +31,12 @@ from cabflow.schemas import GREEN_COLUMNS, GREEN_HEADER, GREEN_NAMES
 BOM = "\ufeff"  # byte-order mark that may open a file
 N_FIELDS = len(GREEN_COLUMNS)
 
+def _unquote(field: Column) -> Column:
+    """Removes one pair of surrounding double quotes."""
+    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    return F.when(quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+
+
 _INT_LENIENT = r"^[+-]?[0-9]+(\.0*)?$"
 _INT_STRICT = r"^[+-]?[0-9]+$"
 _NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -38,27 +44,20 @@ _TIME_LENIENT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _TIME_STRICT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
-def _unquote(field: Column) -> Column:
-    """Removes one pair of surrounding double quotes."""
-    return F.regexp_replace(field, r'^"(.*)"$', "$1")
-
-
 def _parse(raw: Column, kind: str, strict: bool) -> Column:
-    """Typed value of one unquoted field; null when empty or unparsable."""
+    """Typed value of one unquoted field; null when empty or unparsable.
+
+    A value is cast only after its text matched the column's pattern, so casts
+    never fail (a failing cast costs far more than the match).
+    """
     if kind == "int":
         pattern = _INT_STRICT if strict else _INT_LENIENT
-        value = F.when(
-            F.regexp_like(raw, F.lit(pattern)),
-            F.regexp_extract(raw, r"^([+-]?[0-9]+)", 1).try_cast("int"),
-        )
+        value = F.when(F.regexp_like(raw, F.lit(pattern)), F.substring_index(raw, ".", 1).try_cast("int"))
     elif kind == "double":
         value = F.when(F.regexp_like(raw, F.lit(_NUMBER)), raw.try_cast("double"))
     elif kind == "timestamp":
         pattern = _TIME_STRICT if strict else _TIME_LENIENT
-        value = F.when(
-            F.regexp_like(raw, F.lit(pattern)),
-            F.regexp_replace(raw, "T", " ").try_cast("timestamp_ntz"),
-        )
+        value = F.when(F.regexp_like(raw, F.lit(pattern)), F.translate(raw, "T", " ").try_cast("timestamp_ntz"))
     else:
         value = raw
     return F.when(raw != F.lit(""), value)
@@ -68,34 +67,39 @@ def classify_green_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Adds ``kind`` and the 20 typed green columns to a table of CSV lines.
 
     Typed columns are null unless ``kind = 'row'``.  The input needs ``line``; all
-    its other columns are kept.  The parse runs as three narrow projections (split
-    and unquote once, type each field once, then classify) so every field is parsed
-    a single time and the generated code stays small.
+    its other columns are kept.  The parse runs as narrow projections (split, unquote
+    each field, type each field, then classify) so every field is parsed a single
+    time, everything stays in generated code, and the generated methods stay small.
     """
     keep = [F.col(f"`{c}`") for c in lines.columns]
-    fields = F.transform(F.split(F.col("line"), ",", -1), _unquote)
-    staged = lines.withColumn("_f", fields)
+    staged = lines.withColumn("_f", F.split(F.col("line"), ",", -1))
 
-    raws = [F.coalesce(F.get(F.col("_f"), i), F.lit("")) for i in range(N_FIELDS)]
+    raws = [F.coalesce(_unquote(F.get(F.col("_f"), i)), F.lit("")) for i in range(N_FIELDS)]
     staged = staged.select(
         *keep, "_f",
-        *[_parse(raw, t, strict).alias(f"_v{i}") for i, (raw, (_, t)) in enumerate(zip(raws, GREEN_COLUMNS))],
+        *[raw.alias(f"_r{i}") for i, raw in enumerate(raws)],
+    )
+    staged = staged.select(
+        *keep, "_f", *[f"_r{i}" for i in range(N_FIELDS)],
+        *[_parse(F.col(f"_r{i}"), t, strict).alias(f"_v{i}") for i, (_, t) in enumerate(GREEN_COLUMNS)],
     )
 
     all_ok = F.lit(True)
-    for i, raw in enumerate(raws):
-        all_ok = all_ok & ((raw == F.lit("")) | F.col(f"_v{i}").isNotNull())
+    for i in range(N_FIELDS):
+        all_ok = all_ok & ((F.col(f"_r{i}") == F.lit("")) | F.col(f"_v{i}").isNotNull())
     n = F.size(F.col("_f"))
     line = F.col("line")
     if strict:
         shape_ok = n == N_FIELDS
         skip = F.lit(False)
     else:
-        # surplus fields are allowed only when empty
-        surplus = F.filter(F.slice(F.col("_f"), N_FIELDS + 1, 1 << 30), lambda f: f != F.lit(""))
-        shape_ok = (n >= N_FIELDS) & (F.size(surplus) == 0)
+        # fields past the 20th must be empty (or an empty quoted pair)
+        surplus = F.concat_ws(",", F.slice(F.col("_f"), N_FIELDS + 1, 1 << 30))
+        empty_surplus = (surplus == F.lit("")) | F.regexp_like(surplus, F.lit(r'^("")?(,("")?)*$'))
+        shape_ok = (n >= N_FIELDS) & empty_surplus
         skip = (line == F.lit("")) | line.startswith("#")
-    is_header = F.regexp_replace(line, f"^{BOM}", "") == F.lit(GREEN_HEADER)
+    no_bom = F.when(line.startswith(BOM), F.substring(line, 2, 1 << 30)).otherwise(line)
+    is_header = no_bom == F.lit(GREEN_HEADER)
     kind = (
         F.when(is_header, F.lit("header"))
         .when(skip, F.lit("skip"))
@@ -104,9 +108,13 @@ def classify_green_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
     staged = staged.withColumn("kind", kind)
     is_row = F.col("kind") == F.lit("row")
-    return staged.select(
-        *keep, "kind", *[F.when(is_row, F.col(f"_v{i}")).alias(name) for i, name in enumerate(GREEN_NAMES)]
+    parsed = F.struct(
+        F.col("kind").alias("kind"),
+        *[F.when(is_row, F.col(f"_v{i}")).alias(name) for i, name in enumerate(GREEN_NAMES)],
     )
+    # The one-element ``inline`` fences the parse: a later filter on ``kind`` stays
+    # above it instead of being pushed down and inlined into every field's parse.
+    return staged.select(*keep, F.inline(F.array(parsed)))
 
 
 def file_period(file_name: Column) -> tuple[Column, Column]:
