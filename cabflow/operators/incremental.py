@@ -34,8 +34,24 @@ def earliest_load_rows(rows: DataFrame, key: str, load_order: str) -> DataFrame:
     ).drop("_first")
 
 
-def _key_match(keys: Sequence[str]):
-    return [F.col(k) for k in keys]
+def _has_null(keys: Sequence[str]):
+    cond = F.lit(False)
+    for k in keys:
+        cond = cond | F.col(k).isNull()
+    return cond
+
+
+def _remove_matches(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Target rows matched by no batch row.
+
+    A batch row with a complete key matches target rows with an equal key.  A batch
+    row whose key has a null matches no key, only a target row equal to it in every
+    column (null-safe), so applying the same batch again changes nothing.
+    """
+    kept = target.join(batch.where(~_has_null(keys)).select(*keys), list(keys), "left_anti")
+    partial = batch.where(_has_null(keys)).select(*target.columns).distinct()
+    cond = [kept[c].eqNullSafe(partial[c]) for c in target.columns]
+    return kept.join(partial, cond, "left_anti")
 
 
 def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -47,21 +63,16 @@ def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[Da
     row (repeats kept) plus every remaining batch row.
     """
     distinct = batch.distinct()
-    not_null = F.lit(True)
-    for k in keys:
-        not_null = not_null & F.col(k).isNotNull()
     counted = distinct.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    conflict = not_null & (F.col("_n") > 1)
+    conflict = ~_has_null(keys) & (F.col("_n") > 1)
     conflicts = counted.where(conflict).drop("_n")
     remaining = counted.where(~conflict).drop("_n")
-    kept = target.join(remaining.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(remaining), conflicts
+    return _remove_matches(target, remaining, keys).unionByName(remaining), conflicts
 
 
 def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Removes every target row sharing a key with the batch, then adds the whole batch."""
-    kept = target.join(batch.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(batch)
+    return _remove_matches(target, batch, keys).unionByName(batch)
 
 
 def replace_interval(target: DataFrame, batch: DataFrame, ts: str, start, end) -> DataFrame:
