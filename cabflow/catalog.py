@@ -136,23 +136,22 @@ def replace_partitions(spark: SparkSession, table: str, part_col: str, new_rows:
     if not affected:
         return []
     side = f"{table_location(spark, table)}/_v-{uuid.uuid4().hex[:10]}"
-    _in_table_order(spark, new_rows, table).write.mode("errorifexists").partitionBy(part_col).parquet(side)
-    written = spark.read.parquet(side).select(part_col).distinct().collect()
-    present = {r[0] for r in written}
-    unknown = present - set(affected)
+    # rebalance: rows of a partition go to few tasks (few files), large ones still split
+    rows = _in_table_order(spark, new_rows, table).hint("rebalance", part_col)
+    rows.write.mode("errorifexists").partitionBy(part_col).parquet(side)
+    present_text = written_partitions(spark, side, part_col)
+    present = {v for v in affected if _text(v) in present_text}
+    unknown = present_text - {_text(v) for v in affected}
     if unknown:
         raise ValueError(f"rows outside the affected partitions: {sorted(unknown)[:5]}")
     existing = {
         r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()
     }
 
-    def text(value) -> str:
-        return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
-
     # one DROP for every affected partition that exists, one ADD for every one with rows
-    drops = [f"PARTITION ({_partition_spec(part_col, v)})" for v in affected if text(v) in existing]
+    drops = [f"PARTITION ({_partition_spec(part_col, v)})" for v in affected if _text(v) in existing]
     adds = [
-        f"PARTITION ({_partition_spec(part_col, v)}) LOCATION '{side}/{part_col}={text(v)}'"
+        f"PARTITION ({_partition_spec(part_col, v)}) LOCATION '{side}/{part_col}={_text(v)}'"
         for v in affected if v in present
     ]
     if drops:
@@ -161,3 +160,31 @@ def replace_partitions(spark: SparkSession, table: str, part_col: str, new_rows:
         spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(adds)}")
     spark.catalog.refreshTable(table)
     return sorted(present)
+
+
+def _text(value) -> str:
+    return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
+
+
+def written_partitions(spark: SparkSession, folder: str, part_col: str) -> set[str]:
+    """Partition values (as text) of the ``part_col=VALUE`` folders just written.
+
+    A file-system listing on the driver (metadata only), not a Spark job.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{part_col}="
+    out = set()
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            out.add(_unescape(name[len(prefix):]))
+    return out
+
+
+def _unescape(text: str) -> str:
+    """Undoes the %XX escaping of partition folder names."""
+    from urllib.parse import unquote
+
+    return unquote(text)

@@ -83,8 +83,10 @@ def days_touched(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
     return out
 
 
-def normalized_trips(spark: SparkSession, tables_dir: str, names: dict[str, list[str]]) -> DataFrame:
-    """The seven raw columns of the listed files of each service (repeats kept)."""
+def normalized_trips(spark: SparkSession, tables_dir: str, names: dict[str, list[str]],
+                     with_file: bool = False) -> DataFrame:
+    """The seven raw columns of the listed files of each service (repeats kept);
+    ``with_file`` adds the source file name as ``_file``."""
     parts = []
     if names.get("yellow"):
         y = T.yellow(spark, tables_dir).where(F.col("source_file").isin(names["yellow"]))
@@ -92,6 +94,7 @@ def normalized_trips(spark: SparkSession, tables_dir: str, names: dict[str, list
             F.col("tpep_pickup_datetime").alias("pickup_datetime"), F.col("tpep_dropoff_datetime").alias("dropoff_datetime"),
             F.col("PULocationID").alias("pickup_location_id"), F.col("DOLocationID").alias("dropoff_location_id"),
             "fare_amount", "payment_type", F.lit("yellow").alias("taxi_type"),
+            *([F.col("source_file").alias("_file")] if with_file else []),
         ))
     if names.get("green"):
         lines = read_table(spark, tables_dir, "green_csv_lines").where(F.col("file_name").isin(names["green"]))
@@ -100,9 +103,11 @@ def normalized_trips(spark: SparkSession, tables_dir: str, names: dict[str, list
             F.col("lpep_pickup_datetime").alias("pickup_datetime"), F.col("lpep_dropoff_datetime").alias("dropoff_datetime"),
             F.col("PULocationID").alias("pickup_location_id"), F.col("DOLocationID").alias("dropoff_location_id"),
             "fare_amount", "payment_type", F.lit("green").alias("taxi_type"),
+            *([F.col("file_name").alias("_file")] if with_file else []),
         ))
     if not parts:
-        return spark.createDataFrame([], RAW_TRIP_SCHEMA)
+        empty = spark.createDataFrame([], RAW_TRIP_SCHEMA)
+        return empty.withColumn("_file", F.lit(None).cast("string")) if with_file else empty
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -213,32 +218,28 @@ class Layers:
     def ingest_raw(self, start, end, services=("yellow", "green")) -> DataFrame:
         """Appends the normalized rows of each service's monthly files in range.
 
-        Months run from the start's month to the end's, both included.  Files without
-        rows are recorded in the ``skipped_files`` table, which is returned.
+        Months run from the start's month to the end's, both included.  The batch is
+        parsed once and kept (memory, spilling to disk) while it is appended and its
+        rows are counted per file; files without rows are recorded in the
+        ``skipped_files`` table, which is returned.
         """
         months = months_between(_as_dt(start).date(), _as_dt(end).date())
         names = {s: [file_name(s, m) for m in months] for s in services}
-        catalog.append_table(self.spark, normalized_trips(self.spark, self.tables_dir, names), self.raw)
-        self._record_skipped(names)
+        batch = normalized_trips(self.spark, self.tables_dir, names, with_file=True).persist()
+        try:
+            catalog.append_table(self.spark, batch.select(*RAW_NAMES), self.raw)
+            seen = batch.groupBy(F.col("_file").alias("file_name")).agg(F.count(F.lit(1)).alias("n"))
+            expected = self.spark.createDataFrame(
+                [(s, n) for s, ns in names.items() for n in ns], "service_type string, file_name string"
+            )
+            skipped = expected.join(seen, "file_name", "left_anti").select("service_type", "file_name")
+            skipped.write.mode("append").format("parquet").option("path", f"{self.folder}/skipped").saveAsTable(
+                self.skipped
+            )
+        finally:
+            batch.unpersist()
         return self.spark.table(self.skipped)
 
-    def _record_skipped(self, names: dict[str, list[str]]) -> None:
-        counts = []
-        if names.get("yellow"):
-            y = T.yellow(self.spark, self.tables_dir).where(F.col("source_file").isin(names["yellow"]))
-            counts.append(y.groupBy(F.col("source_file").alias("file_name")).agg(F.count(F.lit(1)).alias("n")))
-        if names.get("green"):
-            lines = read_table(self.spark, self.tables_dir, "green_csv_lines").where(F.col("file_name").isin(names["green"]))
-            counts.append(green_trips(lines).groupBy("file_name").agg(F.count(F.lit(1)).alias("n")))
-        expected = self.spark.createDataFrame(
-            [(s, n) for s, ns in names.items() for n in ns], "service_type string, file_name string"
-        )
-        seen = None
-        for c in counts:
-            seen = c if seen is None else seen.unionByName(c)
-        skipped = expected if seen is None else expected.join(seen, "file_name", "left_anti")
-        skipped.write.mode("append").format("parquet").option("path", f"{self.folder}/skipped").saveAsTable(self.skipped)
-
     # -- lookup --------------------------------------------------------------
     def load_lookup(self) -> DataFrame:
         """Replaces the payment lookup from the seed and fails on a failed check."""

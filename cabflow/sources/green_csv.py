@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.schemas import GREEN_COLUMNS, GREEN_HEADER, GREEN_NAMES
+from cabflow.sources.tables import spread
 
 BOM = "\ufeff"  # byte-order mark that may open a file
 N_FIELDS = len(GREEN_COLUMNS)
@@ -72,7 +73,7 @@ def classify_green_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     time, everything stays in generated code, and the generated methods stay small.
     """
     keep = [F.col(f"`{c}`") for c in lines.columns]
-    staged = lines.withColumn("_f", F.split(F.col("line"), ",", -1))
+    staged = spread(lines).withColumn("_f", F.split(F.col("line"), ",", -1))
 
     raws = [F.coalesce(_unquote(F.get(F.col("_f"), i)), F.lit("")) for i in range(N_FIELDS)]
     staged = staged.select(
