@@ -40,7 +40,7 @@ def rest_total_tips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return api_records(spark, tables_dir).agg(F.round(tips, 2).cast("decimal(18,2)").alias("total_tips"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 
 def _field(n: str, t: str) -> str:
     if t == "timestamp":

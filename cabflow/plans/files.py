@@ -73,7 +73,7 @@ def land_monthly_files(spark: SparkSession, tables_dir: str, services=("yellow",
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 
 LAND_MONTHLY_FILES_SQL = f"""WITH e AS (
   SELECT s AS service_type, CAST(m AS DATE) AS period,

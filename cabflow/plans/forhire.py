@@ -102,7 +102,7 @@ def fhv_to_parquet(spark: SparkSession, tables_dir: str, out: str | None = None,
     return spark.read.option("basePath", out).parquet(out).select(*FHV_NAMES, F.col("source_file").cast("string"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 
 _ZONE_KEY = "CASE WHEN regexp_full_match(trim(LocationID), '[+-]?[0-9]+') THEN TRY_CAST(trim(LocationID) AS INTEGER) END"
 

@@ -375,7 +375,7 @@ def current_trips_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table(view)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 
 def _raw_sql(months: list[dt.date]) -> str:
     from cabflow.sources.green_csv import GREEN_TRIPS_SQL

@@ -147,7 +147,7 @@ def yellow_column_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_report(T.yellow(spark, tables_dir), YELLOW_CHECKS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 
 _ZONE_KEY = "CASE WHEN regexp_full_match(trim(LocationID), '[+-]?[0-9]+') THEN TRY_CAST(trim(LocationID) AS INTEGER) END"
 
