@@ -79,8 +79,16 @@ def truncate_table(spark: SparkSession, table: str) -> str:
 
 
 def append_table(spark: SparkSession, batch: DataFrame, table: str) -> str:
-    """Adds rows (duplicates kept); the session's file listing of the table is refreshed."""
-    _in_table_order(spark, batch, table).write.insertInto(table)
+    """Adds rows (duplicates kept); the session's file listing of the table is refreshed.
+
+    Rows of a partitioned table are rebalanced on the partition columns first, so a
+    partition gets few files instead of one per task (large partitions still split).
+    """
+    rows = _in_table_order(spark, batch, table)
+    parts = partition_columns(spark, table)
+    if parts:
+        rows = rows.hint("rebalance", *parts)
+    rows.write.insertInto(table)
     spark.catalog.refreshTable(table)
     return table
 
@@ -118,6 +126,10 @@ def _partition_spec(col: str, value) -> str:
     return f"{col} = {_literal(value)}"
 
 
+def partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"]
