@@ -4,11 +4,15 @@ Stupid backoff over words: a word after its predecessor scores the share of the
 predecessor's occurrences that it follows; a pair seen fewer than ``least_count``
 times backs off to ``backoff`` times the word's own share of the corpus.
 
-The score is computed relationally.  Documents explode into their words and word
-pairs with counts; one partitioning by the n-gram's hash serves both the corpus counts
-and the join back; each n-gram then adds its count times its weight to its document.
-Because a weight is a difference of logarithms, a known pair simply replaces the
-backed-off weight of its second word, and no position of a text is ever shuffled.
+The score is computed relationally.  Documents explode into their distinct words and
+word pairs; these are counted by hash, and the counts joined back to the exploded
+n-grams, each of which adds its weight to its document.  A weight is a difference of
+logarithms, so a known pair replaces the backed-off weight of its second word and no
+position of a text is ever shuffled.
+
+N-grams that make up a hundred-thousandth of the corpus or more, of which there can be
+no more than a hundred thousand words and as many pairs, are broadcast and scored
+where the documents are read; the others have no key frequent enough to fill a task.
 """
 
 from __future__ import annotations
@@ -22,9 +26,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm.shingles import words_by_text
+from cabflow.session import run_folder
 from cabflow.sources.tables import read_table
 
 GRAMS = "doc_id long, gram long, times long"
+FREQUENT = 1e-5
 
 
 def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,29 +64,32 @@ def score_documents(
     with none, are scored together.  Null and blank texts have no words and no row.
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    grams = source.mapInArrow(_explode, GRAMS).repartition("gram")
-    # Counting documents keeps the column, so that both uses share one exchange.
-    counts = grams.groupBy("gram").agg(F.sum("times").alias("n"), F.count("doc_id").alias("documents")).where("documents >= 0")
+    grams = source.mapInArrow(_explode, GRAMS)
     first, last = F.shiftrightunsigned("gram", 32), F.col("gram").bitwiseAND(0xFFFFFFFF)
-    words = counts.where(first == 0).select(F.col("gram").alias("word"), "n")
-    pairs = counts.where((first != 0) & (F.col("n") >= least_count))
+    is_word = first == 0
+    folder = run_folder(docs.sparkSession, "ngrams")
+    grams.groupBy("gram").agg(F.sum("times").alias("n")).where(is_word | (F.col("n") >= least_count)).write.parquet(f"{folder}/counts")
+    counts = docs.sparkSession.read.parquet(f"{folder}/counts")
+    words = counts.where(is_word)
+    total = words.agg(F.sum("n")).first()[0] or 1
+
+    alone = lambda n: F.log(backoff * n / total)
     before, after = words.toDF("first", "n_first"), words.toDF("last", "n_last")
     known = (
-        pairs.select("gram", "n", first.alias("first"), last.alias("last")).join(before, "first").join(after, "last")
-        .select("gram", (F.log("n") - F.log("n_first") - F.log(backoff * F.col("n_last"))).alias("weight"), F.lit(-1).alias("alone"))
+        counts.where(~is_word).select("gram", "n", first.alias("first"), last.alias("last")).join(before, "first").join(after, "last")
+        .select("gram", "n", (F.log(F.col("n") / F.col("n_first")) - alone(F.col("n_last"))).alias("weight"))
     )
-    weights = words.select(F.col("word").alias("gram"), F.log(backoff * F.col("n")).alias("weight"), F.lit(1).alias("alone")).unionByName(known)
-    scored = (
-        grams.join(weights, "gram").groupBy("doc_id")
-        .agg(
-            F.sum(F.when(F.col("alone") == 1, F.col("times"))).alias("n_words"),
-            F.sum(F.col("times") * F.col("weight")).alias("weight"),
-            F.sum(F.col("times") * F.col("alone")).alias("alone"),
-        ).checkpoint()
+    words.select("gram", "n", alone(F.col("n")).alias("weight")).unionByName(known).write.parquet(f"{folder}/weights")
+    weights = docs.sparkSession.read.parquet(f"{folder}/weights")
+
+    frequent = F.broadcast(weights.where(F.col("n") >= FREQUENT * total).select("gram", "weight"))
+    rare = weights.where(F.col("n") < FREQUENT * total).select("gram", "weight")
+    weighted = grams.join(frequent, "gram").unionByName(grams.join(frequent, "gram", "left_anti").join(rare, "gram"))
+    scored = weighted.groupBy("doc_id").agg(
+        F.sum(F.when(is_word, F.col("times"))).alias("n_words"),
+        (F.sum(F.col("times") * F.col("weight")) - math.log(backoff)).alias("log_score"),
     )
-    total = scored.agg(F.sum("n_words")).first()[0] or 1
-    log_score = F.col("weight") - F.col("alone") * math.log(total) - math.log(backoff)
-    return scored.select("doc_id", "n_words", log_score.alias("log_score"), F.exp(-log_score / F.col("n_words")).alias("perplexity"))
+    return scored.withColumn("perplexity", F.exp(-F.col("log_score") / F.col("n_words")))
 
 
 def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
