@@ -143,6 +143,10 @@ def replace_partitions(spark: SparkSession, table: str, part_col: str, new_rows:
     (rows of other partitions are an error).  Partitions left without rows are
     dropped.  A null partition value is not supported: callers give null-keyed rows
     their own sentinel partition.  Returns the partitions that now hold rows.
+
+    Each existing partition moves from its old folder to its new one in a single step,
+    and only emptied ones are dropped.  A swap that is stopped leaves some partitions
+    old and some new; applying the same batch again completes it.
     """
     affected = sorted(set(affected))
     if not affected:
@@ -160,20 +164,26 @@ def replace_partitions(spark: SparkSession, table: str, part_col: str, new_rows:
         r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()
     }
 
-    # one DROP for every affected partition that exists, one ADD for every one with rows
-    drops = [f"PARTITION ({_partition_spec(part_col, v)})" for v in affected if _text(v) in existing]
-    adds = [
-        f"PARTITION ({_partition_spec(part_col, v)}) LOCATION '{side}/{part_col}={_text(v)}'"
-        for v in affected if v in present
-    ]
-    if drops:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(drops)}")
-    if adds:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(adds)}")
+    for statement in _swap_statements(table, part_col, side, affected, present, existing):
+        spark.sql(statement)
     spark.catalog.refreshTable(table)
     return sorted(present)
 
 
+def _swap_statements(table: str, part_col: str, side: str, affected: list, present: set, existing: set[str]) -> list[str]:
+    """The catalog changes of a swap; stopped after any of them, no partition has lost its rows."""
+    at = {v: f"PARTITION ({_partition_spec(part_col, v)})" for v in affected}
+    folder = {v: f"LOCATION '{side}/{part_col}={_text(v)}'" for v in present}
+    new = [f"{at[v]} {folder[v]}" for v in affected if v in present and _text(v) not in existing]
+    moved = [v for v in affected if v in present and _text(v) in existing]
+    emptied = [at[v] for v in affected if v not in present and _text(v) in existing]
+    return [
+        *([f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(new)}"] if new else []),
+        *[f"ALTER TABLE {table} {at[v]} SET {folder[v]}" for v in moved],
+        *([f"ALTER TABLE {table} DROP IF EXISTS {', '.join(emptied)}"] if emptied else []),
+    ]
+
+
 def _text(value) -> str:
     return value.isoformat() if isinstance(value, (dt.date, dt.datetime)) else str(value)
 

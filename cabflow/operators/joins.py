@@ -1,8 +1,7 @@
 """Joins against the zone and payment lookups, revenue side-by-side joins and anti joins.
 
-Lookups are small dimension tables.  They are broadcast only after their size has
-been checked (``broadcast_if_small``); beyond the bound the planner is left to pick a
-shuffle join, so a lookup that grows never overwhelms the driver or executors.
+No join carries a broadcast hint: adaptive execution broadcasts a lookup when its
+measured size allows it and shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -12,19 +11,6 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.text import id_as_int
 
-# Largest lookup (in rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint for a lookup that has at most ``limit`` rows.
-
-    The check counts at most ``limit + 1`` rows, so it stays cheap for a large table.
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
-
 def zone_lookup(zones: DataFrame, *cols: str) -> DataFrame:
     """Zones keyed by an integer ``zone_key`` (trimmed decimal ``LocationID``).
 
@@ -56,7 +42,7 @@ def join_zones(df: DataFrame, zones: DataFrame, on: str = "zone") -> DataFrame:
     Rows whose id is missing from the lookup are lost; an id matched by several
     lookup rows yields one row per match.
     """
-    lookup = broadcast_if_small(zone_lookup(zones, "Borough", "Zone", "service_zone"))
+    lookup = zone_lookup(zones, "Borough", "Zone", "service_zone")
     keep = [df[c] for c in df.columns if c != on]
     # select by reference: a name-based drop is case-insensitive and would also hit `Zone`
     return df.join(lookup, df[on] == lookup["zone_key"], "inner").select(
@@ -66,7 +52,7 @@ def join_zones(df: DataFrame, zones: DataFrame, on: str = "zone") -> DataFrame:
 
 def join_payment_names(trips: DataFrame, lookup: DataFrame, code: str = "payment_type") -> DataFrame:
     """Left join adding ``payment_type_name``; unknown codes give null."""
-    names = broadcast_if_small(
+    names = (
         lookup.select(F.col("payment_type_id").alias("_pid"), "payment_type_name")
     )
     return trips.join(names, trips[code] == names["_pid"], "left").drop("_pid")

@@ -3,8 +3,11 @@
 * ``chunk_texts`` cuts texts into consecutive pieces of ``chunk_size`` code points
   with native ``sequence``/``substring`` (no Python per row).
 * ``embed_chunks`` runs the caller's embedder over Arrow batches.
-* ``top_k_similar`` scores every stored vector against a bounded set of query
-  vectors shipped with the plan, and keeps the k best per query with
+* ``top_k_matches`` answers any number of queries in blocks: each block of query
+  vectors meets the stored vectors as matrix products over Arrow batches, and a batch
+  passes on only its k best per query.
+* ``top_k_similar`` scores every stored vector against a few query vectors shipped
+  with the plan, and keeps the k best per query with
   ``row_number() <= k``, which Spark runs as a partial group limit in every task
   before the shuffle; a query whose neighbours span the whole store therefore
   moves only k rows per task.
@@ -19,8 +22,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Most query vectors shipped inside a plan.
-MAX_QUERIES = 10_000
+# Query vectors that travel to the tasks together.
+QUERY_BLOCK = 4096
 
 
 def chunk_texts(docs: DataFrame, id_col: str, text_col: str, chunk_size: int = 1000) -> DataFrame:
@@ -57,12 +60,59 @@ def _norm(a: Column) -> Column:
     return F.sqrt(F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, v: acc + v.cast("double") * v.cast("double")))
 
 
-def collect_queries(queries: DataFrame, id_col: str, vec_col: str, limit: int = MAX_QUERIES) -> list[tuple]:
-    """Query vectors for shipping with the plan, refusing more than ``limit``."""
-    rows = queries.select(id_col, vec_col).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} query vectors; split the queries into batches")
-    return [(r[0], [float(x) for x in r[1]] if r[1] is not None else None) for r in rows]
+def _blocks(queries: DataFrame, id_col: str, vec_col: str) -> Iterator[list[tuple]]:
+    """Usable query vectors, ``QUERY_BLOCK`` at a time."""
+    block = []
+    for q, v in queries.select(id_col, vec_col).where(F.col(vec_col).isNotNull()).toLocalIterator():
+        if any(v):
+            block.append((q, v))
+        if len(block) == QUERY_BLOCK:
+            yield block
+            block = []
+    if block:
+        yield block
+
+
+def top_k_matches(store: DataFrame, queries: DataFrame, k: int, id_cols: tuple[str, ...], vec_col: str,
+                  query_id: str = "question_id") -> DataFrame:
+    """For each query row, the k stored vectors of highest cosine similarity: query id,
+    rank, the columns ``id_cols`` (whole numbers) and score; ties go to the smaller ids.
+
+    Vectors that are null, zero or of another length match nothing.
+    """
+    spark = store.sparkSession
+    schema = f"{query_id} bigint, {', '.join(f'{c} bigint' for c in id_cols)}, score double"
+    found = spark.createDataFrame([], schema)
+    rows = store.where(F.col(vec_col).isNotNull()).select(*[F.col(c).cast("bigint") for c in id_cols], vec_col)
+    for block in _blocks(queries, query_id, vec_col):
+        found = found.unionByName(rows.mapInPandas(_best_of_batch(spark.sparkContext.broadcast(block), k, id_cols, vec_col, query_id), schema))
+    order = Window.partitionBy(query_id).orderBy(F.desc("score"), *id_cols)
+    return found.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k)
+
+
+def _best_of_batch(sent, k: int, id_cols: tuple[str, ...], vec_col: str, query_id: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        by_length: dict[int, list[tuple]] = {}
+        for q, v in sent.value:
+            by_length.setdefault(len(v), []).append((q, v))
+        for batch in batches:
+            batch = batch.sort_values(list(id_cols), kind="stable")
+            lengths = batch[vec_col].map(len)
+            for length, own in by_length.items():
+                part = batch[lengths == length]
+                vectors = np.array(part[vec_col].tolist(), float).reshape(-1, length)
+                norms = np.linalg.norm(vectors, axis=1)
+                part, vectors = part[norms > 0], vectors[norms > 0] / norms[norms > 0, None]
+                for lo in range(0, len(own), 256):
+                    asked = np.array([v for _, v in own[lo:lo + 256]], float)
+                    scores = asked / np.linalg.norm(asked, axis=1, keepdims=True) @ vectors.T
+                    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                    out = part[list(id_cols)].iloc[best.ravel()].reset_index(drop=True)
+                    out.insert(0, query_id, np.repeat([q for q, _ in own[lo:lo + 256]], best.shape[1]))
+                    out["score"] = np.take_along_axis(scores, best, 1).ravel()
+                    yield out
+
+    return run
 
 
 def top_k_similar(store: DataFrame, queries: list[tuple], k: int, id_col: str, vec_col: str,
@@ -97,9 +147,9 @@ def top_k_similar(store: DataFrame, queries: list[tuple], k: int, id_col: str, v
 
 
 def assemble_prompts(questions: DataFrame, hits: DataFrame, passages: DataFrame, preamble: str,
-                     qid: str = "question_id", question_col: str = "question") -> DataFrame:
+                     passage_key: tuple[str, ...] = ("doc_id", "chunk_index"), qid: str = "question_id", question_col: str = "question") -> DataFrame:
     """One prompt per question: the preamble, the retrieved passages in rank order, then the question."""
-    ranked = hits.join(passages, "passage_id", "inner").groupBy(qid).agg(
+    ranked = hits.join(passages, list(passage_key), "inner").groupBy(qid).agg(
         F.array_sort(F.collect_list(F.struct("rank", "passage_text"))).alias("ps")
     )
     joined = questions.join(ranked, qid, "left")

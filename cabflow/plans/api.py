@@ -18,9 +18,13 @@ def api_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records_from_pages(read_table(spark, tables_dir, "api_pages"))
 
 
-def rest_trips_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Appends every record to a ``trips`` table (a rerun appends again) and returns it."""
-    db, folder = catalog.run_database(spark, "rest_trips_load")
+def rest_trips_load(spark: SparkSession, tables_dir: str, target: tuple[str, str] | None = None) -> DataFrame:
+    """Appends every record to a ``trips`` table and returns the table.
+
+    ``target`` is the database and folder of an earlier run, to which a rerun
+    appends again; without it the table is new.
+    """
+    db, folder = target or catalog.run_database(spark, "rest_trips_load")
     records = api_records(spark, tables_dir)
     records.write.mode("append").format("parquet").option("path", f"{folder}/trips").saveAsTable(f"{db}.trips")
     return spark.table(f"{db}.trips")

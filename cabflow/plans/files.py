@@ -45,8 +45,9 @@ def land_monthly_files(spark: SparkSession, tables_dir: str, services=("yellow",
             table = T.yellow(spark, tables_dir) if service == "yellow" else T.fhv(spark, tables_dir)
             src = table.where(F.col("source_file").isin(names[service]))
         year, month = file_period(F.col("source_file"))
-        src.withColumns({"year": year, "month": month}).write.partitionBy("year", "month").parquet(f"{root}/{service}")
-        landed = spark.read.parquet(f"{root}/{service}")
+        src = src.withColumns({"year": year, "month": month})
+        src.write.partitionBy("year", "month").parquet(f"{root}/{service}")
+        landed = spark.read.schema(src.schema).parquet(f"{root}/{service}")
         if service == "green":
             line = F.col("line")
             is_data = ~((line == F.lit("")) | line.startswith("#")
@@ -57,7 +58,7 @@ def land_monthly_files(spark: SparkSession, tables_dir: str, services=("yellow",
         counts.append(landed.groupBy(F.col("source_file").alias("file_name")).agg(n.alias("n_rows")))
 
     wanted = spark.createDataFrame(expected, "service_type string, period date, file_name string")
-    manifest = F.broadcast(T.monthly_files(spark, tables_dir).select("file_name", F.lit(True).alias("listed")))
+    manifest = T.monthly_files(spark, tables_dir).select("file_name", F.lit(True).alias("listed"))
     out = wanted.join(manifest, "file_name", "left")
     if counts:
         allc = counts[0]

@@ -11,7 +11,7 @@ from cabflow.functions.codes import base_code
 from cabflow.functions.text import route_label
 from cabflow.functions.time import calendar_date
 from cabflow.operators.aggregates import max_duration_by_day
-from cabflow.operators.joins import broadcast_if_small, zone_lookup
+from cabflow.operators.joins import zone_lookup
 from cabflow.operators.rankings import top_k
 from cabflow.plans import trips as T
 from cabflow.schemas import FHV_NAMES
@@ -45,7 +45,7 @@ def route_counts(fhv: DataFrame, zones: DataFrame) -> DataFrame:
     only that small table meets the (broadcast) zone lookup, twice.
     """
     pairs = fhv.groupBy("PULocationID", "DOLocationID").agg(F.count(F.lit(1)).alias("n"))
-    lookup = broadcast_if_small(zone_lookup(zones, "Zone"))
+    lookup = zone_lookup(zones, "Zone")
     pu = lookup.select(F.col("zone_key").alias("pu_key"), F.col("Zone").alias("pu_zone"))
     do = lookup.select(F.col("zone_key").alias("do_key"), F.col("Zone").alias("do_zone"))
     joined = pairs.join(pu, pairs["PULocationID"] == pu["pu_key"], "left").join(

@@ -15,6 +15,7 @@ in one catalog database under the shared root.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -299,10 +300,11 @@ class Layers:
         self.stage(start, end, check=False)
         out = self.build_report(start, end, check=False)
         results = self.checks(start, end, null_keys_violate=False)
-        results.write.mode("append").format("parquet").option("path", f"{self.folder}/checks").saveAsTable(
-            f"{self.db}.check_results"
-        )
-        assert_passed(self.spark.table(f"{self.db}.check_results"))
+        run_id = uuid.uuid4().hex
+        results.withColumn("run_id", F.lit(run_id)).write.mode("append").format("parquet").option(
+            "path", f"{self.folder}/checks"
+        ).saveAsTable(f"{self.db}.check_results")
+        assert_passed(self.spark.table(f"{self.db}.check_results").where(F.col("run_id") == run_id).drop("run_id"))
         return out
 
     def full_refresh(self) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from cabflow import catalog
 from cabflow.functions.embedding import hashing_embedder
 from cabflow.operators.retrieval import (
-    assemble_prompts as assemble, chunk_texts, collect_queries, embed_chunks, top_k_similar,
+    assemble_prompts as assemble, chunk_texts, embed_chunks, top_k_matches, top_k_similar,
 )
 from cabflow.sources.tables import read_table
 
 PREAMBLE = "Answer the question using only the passages below."
-CHUNKS_PER_DOC = 1_000_000  # passage id = doc_id * CHUNKS_PER_DOC + chunk_index
 
 
 def embed_documents(spark: SparkSession, tables_dir: str, chunk_size: int = 1000,
@@ -33,7 +32,7 @@ def _embed(spark, tables_dir, db, folder, chunk_size, embedder_factory) -> DataF
 def retrieve_context(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Top-k stored vectors by cosine for each question vector (``vec_id < 5``)."""
     vectors = read_table(spark, tables_dir, "embeddings")
-    questions = collect_queries(vectors.where(F.col("vec_id") < 5), "vec_id", "embedding")
+    questions = [tuple(r) for r in vectors.where(F.col("vec_id") < 5).select("vec_id", "embedding").collect()]
     store = vectors.where(F.col("vec_id") >= 5)
     return top_k_similar(store, questions, k, "vec_id", "embedding")
 
@@ -42,15 +41,13 @@ def assemble_prompts(spark: SparkSession, tables_dir: str, k: int = 3, chunk_siz
                      embedder_factory=hashing_embedder, preamble: str = PREAMBLE) -> DataFrame:
     """Prompts for the benchmark questions from the k most similar document chunks."""
     db, folder = catalog.run_database(spark, "assemble_prompts")
-    chunks = _embed(spark, tables_dir, db, folder, chunk_size, embedder_factory).withColumn(
-        "passage_id", F.col("doc_id") * F.lit(CHUNKS_PER_DOC) + F.col("chunk_index")
-    )
+    chunks = _embed(spark, tables_dir, db, folder, chunk_size, embedder_factory)
     questions = read_table(spark, tables_dir, "benchmark").select(
         F.col("item_id").alias("question_id"), F.col("text").alias("question")
     )
     q_vectors = embed_chunks(questions.withColumnRenamed("question", "chunk_text"), embedder_factory)
-    hits = top_k_similar(chunks, collect_queries(q_vectors, "question_id", "embedding"), k, "passage_id", "embedding")
-    passages = chunks.select("passage_id", F.col("chunk_text").alias("passage_text"))
+    hits = top_k_matches(chunks, q_vectors, k, ("doc_id", "chunk_index"), "embedding")
+    passages = chunks.select("doc_id", "chunk_index", F.col("chunk_text").alias("passage_text"))
     return assemble(questions, hits, passages, preamble)
 
 

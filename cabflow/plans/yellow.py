@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cabflow.functions.time import ntz, trip_duration
 from cabflow.operators.aggregates import count_distinct, distinct_values, profile_columns, row_count
 from cabflow.functions.text import id_as_int
-from cabflow.operators.joins import broadcast_if_small
 from cabflow.operators.quality import Check, check_report
 from cabflow.operators.rankings import top_k
 from cabflow.plans import trips as T
@@ -63,7 +62,6 @@ def _pickups_per_zone_row(spark, tables_dir) -> DataFrame:
     """
     counts = T.yellow(spark, tables_dir).groupBy("PULocationID").agg(F.count(F.lit(1)).alias("n"))
     zones = T.zones(spark, tables_dir).select("LocationID", "Zone", id_as_int(F.col("LocationID")).alias("zone_key"))
-    counts = broadcast_if_small(counts)
     return zones.join(counts, zones["zone_key"] == counts["PULocationID"], "left")
 
 
@@ -96,7 +94,7 @@ def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("tpep_pickup_datetime") < ntz(dt.datetime(2023, 10, 1))).alias("early"),
         (F.col("tpep_pickup_datetime") >= ntz(dt.datetime(2024, 4, 1))).alias("late"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    manifest = broadcast_if_small(
+    manifest = (
         T.monthly_files(spark, tables_dir).select(F.col("file_name").alias("source_file"), "period")
     )
     j = per_month.join(manifest, "source_file", "left")

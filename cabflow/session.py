@@ -21,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (the folder the cluster shares between
     executors).  Only a local session without that setting gets a fresh private
-    folder, which is then registered as the checkpoint folder too.
+    folder, which becomes its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -35,7 +35,6 @@ def shared_root(spark: SparkSession) -> str:
         )
     root = tempfile.mkdtemp(prefix="cabflow-")
     spark.sparkContext.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
     return root
 
 

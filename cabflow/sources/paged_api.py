@@ -89,7 +89,7 @@ class PagedApiReader(DataSourceReader):
         self.source = source
         self.page_size = int(source.options.get("per_page", "1000"))
         self.pages_per_task = int(source.options.get("pages_per_task", "8"))
-        self.sequential = source.options.get("sequential", "false").lower() == "true"
+        self.sequential = source.options.get("sequential", "true").lower() == "true"
 
     def _empty(self, page: int) -> bool:
         return len(json.loads(self.source.fetch(page, self.page_size))) == 0
@@ -127,7 +127,7 @@ class PagedApiDataSource(DataSource):
     """``spark.read.format("paged_api").option("url", ...).load()``: ``page, position, record``.
 
     Options: ``url``, ``per_page`` (1000), ``timeout`` seconds (30), ``pages_per_task``
-    (8), ``sequential``.  HTTP errors fail the read.  Subclasses may override
+    (8), ``sequential`` (true; false reads ranges of pages at once).  HTTP errors fail the read.  Subclasses may override
     ``fetch`` to use another transport.
     """
 

@@ -21,19 +21,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def parquet_scan(spark: SparkSession, *paths: str) -> DataFrame:
     """Reads Parquet files, folders or globs (``year=*/month=*``) as one table."""
     return spark.read.parquet(*paths)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin over the session's cores when a batch scan yields fewer partitions.
-
-    An unsplittable input (one gzip file, one large row group) scans in a single
-    task; CPU-heavy work after it (e.g. parsing text lines) then runs on one core.
-    A large input already has many partitions and is returned unchanged, so it
-    never pays the extra shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

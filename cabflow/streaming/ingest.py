@@ -25,7 +25,7 @@ def _merge_files(spark: SparkSession, target: str, manifest: DataFrame):
         batch.persist()
         try:
             files = batch.select(F.col("source_file").alias("f")).where(F.col("f").isNotNull()).distinct()
-            order = files.join(F.broadcast(manifest), files["f"] == manifest["file_name"], "left")
+            order = files.join(manifest, files["f"] == manifest["file_name"], "left")
             for row in order.orderBy(F.asc_nulls_last("published_at"), "f").collect():
                 merge_new_rows(spark, _tag_yellow(batch.where(F.col("source_file") == F.lit(row["f"]))), target)
         finally:

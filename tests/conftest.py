@@ -4,21 +4,17 @@ from __future__ import annotations
 
 import math
 import os
-import tempfile
 
 import duckdb
 import pytest
 
-from cabflow.session import local_session
+from cabflow.session import local_session, shared_root
 
 
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(cores=4, shuffle_partitions=8, app="cabflow-tests")
-    if not (s.conf.get("spark.checkpoint.dir", None) or s.sparkContext.getCheckpointDir()):
-        folder = tempfile.mkdtemp(prefix="cabflow-tests-")
-        s.sparkContext.setCheckpointDir(folder)
-        s.conf.set("spark.checkpoint.dir", folder)
+    shared_root(s)
     yield s
 
 
