@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.sources.tables import read_table
@@ -26,15 +26,18 @@ NOTICES = {
 }
 
 
-def _bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring words, in lower case and without punctuation."""
+def _with_bigrams(df: DataFrame, text: str) -> DataFrame:
+    """Replaces a text by ``pairs``: its distinct neighbouring words, in lower case and without punctuation.
+
+    Each step is exploded from an array of one, so that it is computed once for each
+    row and not again wherever a later expression uses it.
+    """
+    others = [c for c in df.columns if c != text]
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(
-        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-        F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-        lambda a, b: F.concat(a, F.lit(" "), b),
-    )
-    return F.array_distinct(pairs)
+    split = df.select(*others, F.explode(F.array(words)).alias("words")).where(F.size("words") > 1)
+    rest = F.size("words") - 1
+    pairs = F.zip_with(F.slice("words", 1, rest), F.slice("words", 2, rest), lambda a, b: F.concat(a, F.lit(" "), b))
+    return split.select(*others, F.explode(F.array(F.array_distinct(pairs))).alias("pairs"))
 
 
 def find_licenses(
@@ -54,15 +57,14 @@ def find_licenses(
     spark = docs.sparkSession
     near = least_dice / (2 - least_dice)
     templates = (
-        spark.createDataFrame(sorted(notices.items()), "notice string, body string")
-        .select("notice", _bigrams(F.col("body")).alias("pairs"))
+        _with_bigrams(spark.createDataFrame(sorted(notices.items()), "notice string, body string"), "body")
         .select("notice", F.size("pairs").alias("notice_pairs"), F.explode("pairs").alias("pair"))
     )
     words = [len(re.findall(r"[^\W_]+", body)) for body in notices.values()]
     most_pairs = int((max(words, default=1) - 1) / near)
     lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
     pairs = (
-        lines.select("doc_id", "line_no", _bigrams(F.col("line")).alias("pairs"))
+        _with_bigrams(lines, "line")
         .where(F.size("pairs").between(1, most_pairs))
         .select("doc_id", "line_no", F.size("pairs").alias("line_pairs"), F.explode("pairs").alias("pair"))
     )
