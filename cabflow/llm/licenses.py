@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +40,15 @@ def _with_bigrams(df: DataFrame, text: str) -> DataFrame:
     return split.select(*others, F.explode(F.array(F.array_distinct(pairs))).alias("pairs"))
 
 
+def telling_pairs(pairs: Sequence[str], least_share: float) -> list[str]:
+    """Pairs of which every text with ``least_share`` of them holds at least one: one more than it may lack.
+
+    The longest are chosen, being the rarest.
+    """
+    may_lack = len(pairs) - math.ceil(least_share * len(pairs) - 1e-9)
+    return sorted(pairs, key=lambda p: (-len(p), p))[: may_lack + 1]
+
+
 def find_licenses(
     docs: DataFrame, notices: Mapping[str, str], least_dice: float = 0.8,
     id_col: str = "doc_id", text_col: str = "text",
@@ -49,20 +58,29 @@ def find_licenses(
     Two sets of a and b bigrams reach the coefficient only if the smaller holds at
     least d / (2 - d) of the larger, so lines outside that range of every notice are
     left before any pair is compared, and a pair is compared only if it shares a
-    bigram.  A line gets its best notice, ties going to the first by name.  Null and
-    empty texts have no lines that match; repeated rows are reported together once per
-    id and line; notices without two words match nothing.  The notices are a fixed
-    list, so their bigrams are broadcast; lines are never gathered by document.
+    bigram.  By the same bound a matching line holds most bigrams of its notice, so it
+    holds one of a few telling pairs; texts and lines without any are never split.
+
+    A line gets its best notice, ties going to the first by name.  Null and empty texts
+    have no lines that match; repeated rows are reported together once per id and line;
+    notices without two words match nothing.  The notices are a fixed list, so their
+    bigrams are broadcast; lines are never gathered by document.
     """
     spark = docs.sparkSession
     near = least_dice / (2 - least_dice)
-    templates = (
-        _with_bigrams(spark.createDataFrame(sorted(notices.items()), "notice string, body string"), "body")
-        .select("notice", F.size("pairs").alias("notice_pairs"), F.explode("pairs").alias("pair"))
+    bodies = spark.createDataFrame(sorted(notices.items()), "notice string, body string")
+    known = [(r.notice, r.pairs) for r in _with_bigrams(bodies, "body").collect()]
+    templates = spark.createDataFrame(known, "notice string, pairs array<string>").select(
+        "notice", F.size("pairs").alias("notice_pairs"), F.explode("pairs").alias("pair")
+    )
+    most_pairs = int(max((len(pairs) for _, pairs in known), default=0) / near + 1e-9)
+    telling = "|".join(sorted({p for _, pairs in known for p in telling_pairs(pairs, near)}))
+    telling = telling.replace(" ", r"[^\p{L}\p{N}]+")
+    tells = lambda text: F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{telling})(?![\p{{L}}\p{{N}}])")
+    lines = (
+        docs.where(tells(text_col)).select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
+        .where(tells("line"))
     )
-    words = [len(re.findall(r"[^\W_]+", body)) for body in notices.values()]
-    most_pairs = int((max(words, default=1) - 1) / near)
-    lines = docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line"))
     pairs = (
         _with_bigrams(lines, "line")
         .where(F.size("pairs").between(1, most_pairs))

@@ -198,3 +198,32 @@ def test_prediction_does_not_depend_on_neighbouring_texts():
     assert together[0] == [lang[0] for lang, _ in alone]
     assert np.allclose(together[1], [score[0] for _, score in alone])
     assert [together[0][i] for i in (1, 3, 4)] == ["und"] * 3
+
+
+def test_license_lines_equal_brute_force(spark):
+    """Notices with words left out, added and swapped, against the coefficient of every pair."""
+    chance = random.Random(5)
+    texts = []
+    for body in licenses.NOTICES.values():
+        for _ in range(30):
+            words = body.replace("-", " ").split()
+            for _ in range(chance.randrange(4)):
+                at = chance.randrange(len(words))
+                words[at : at + chance.randrange(2)] = chance.choice([[], ["taxi"], ["Under", "the"]])
+                words = words or ["none"]
+            texts.append(" ".join(words))
+
+    def pairs(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return set(zip(words, words[1:]))
+
+    expected = {}
+    for i, text in enumerate(texts):
+        for name, body in sorted(licenses.NOTICES.items()):
+            a, b = pairs(text), pairs(body)
+            dice = 2 * len(a & b) / max(1, len(a) + len(b))
+            if dice >= 0.8 and dice > expected.get(i, ("", 0))[1]:
+                expected[i] = (name, dice)
+    got = licenses.find_licenses(docs_of(spark, texts), licenses.NOTICES).collect()
+    assert {r.doc_id: (r.notice, r.dice) for r in got} == expected
+    assert len(expected) > 100
