@@ -81,8 +81,8 @@ def _link(least: float):
                 home = group.column("home").to_numpy()
                 vectors = np.frombuffer(b"".join(group.column("vector").to_pylist()), float).reshape(len(ids), -1)
                 block = (group.column("slice")[0].as_py() >> 32) % BLOCKS
-                across = group.column("lo")[0].as_py() != group.column("hi")[0].as_py()
-                x, y = _linked_pairs(vectors, home, part if across else None, block, least)
+                lo, hi = group.column("lo")[0].as_py(), group.column("hi")[0].as_py()
+                x, y = _linked_pairs(vectors, home, None if lo == hi else part == hi, block, least)
                 links = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
                 some = np.flatnonzero(links)
                 names, at = np.unique(ids, return_inverse=True)
@@ -95,29 +95,44 @@ def _link(least: float):
     return link
 
 
-def _linked_pairs(vectors, home, part, block, least, step=2048):
+def _sides(home: np.ndarray, upper: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row sets to compare: of one part all rows, of two parts the one with the other, never two visitors."""
+    if upper is None:
+        yield np.flatnonzero(home), np.flatnonzero(home)
+        yield np.flatnonzero(home), np.flatnonzero(~home)
+    else:
+        yield np.flatnonzero(home & ~upper), np.flatnonzero(upper)
+        yield np.flatnonzero(~home & ~upper), np.flatnonzero(home & upper)
+
+
+def _linked_pairs(vectors, home, upper, block, least, step=1024):
     """Pairs with the cosine that this block is the first to admit; two visitors meet elsewhere."""
     turned, bounds, budgets = rotated(vectors), _bounds(vectors.shape[1]), _budgets(vectors.shape[1], least)
     norms = np.linalg.norm(vectors, axis=1)
-    small = turned[:, bounds[block] : bounds[block + 1]].astype(np.float32)
-    squares = (small**2).sum(1)
+    small = turned[:, bounds[block] : bounds[block + 1]]
+    squares, ones = (small**2).sum(1, keepdims=True), np.ones((len(small), 1))
+    # One product gives squared distances: x.x + y.y - 2 x.y.
+    left = np.hstack([small, squares, ones]).astype(np.float32)
+    right = np.hstack([-2 * small, ones, squares]).astype(np.float32)
     xs, ys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for i in range(0, len(vectors), step):
-        for j in range(i, len(vectors), step):
-            near = squares[i : i + step, None] + squares[j : j + step] - 2 * small[i : i + step] @ small[j : j + step].T
-            rows, columns = np.nonzero(near <= budgets[block] + 1e-5)
-            x, y = rows + i, columns + j
-            mine = (x < y) & (home[x] | home[y])
-            if part is not None:
-                mine &= part[x] != part[y]
-            x, y = x[mine], y[mine]
-            for lo in range(0, len(x), 1 << 16):
-                a, b = x[lo : lo + (1 << 16)], y[lo : lo + (1 << 16)]
-                apart = np.add.reduceat((turned[a] - turned[b]) ** 2, bounds[:-1], axis=1) <= budgets
-                cosine = (vectors[a] * vectors[b]).sum(1) / (norms[a] * norms[b])
-                good = apart[:, block] & ~apart[:, :block].any(1) & (cosine >= least)
-                xs.append(a[good])
-                ys.append(b[good])
+    for one, other in _sides(home, upper):
+        same = np.array_equal(one, other)
+        theirs = right[other].T.copy()
+        for i in range(0, len(one), step):
+            mine = left[one[i : i + step]]
+            for j in range(i if same else 0, len(other), step):
+                near = mine @ theirs[:, j : j + step]
+                rows, columns = np.divmod(np.flatnonzero(near <= budgets[block] + 1e-5), near.shape[1])
+                if same and i == j:
+                    rows, columns = rows[rows < columns], columns[rows < columns]
+                x, y = one[rows + i], other[columns + j]
+                for lo in range(0, len(x), 1 << 16):
+                    a, b = x[lo : lo + (1 << 16)], y[lo : lo + (1 << 16)]
+                    apart = np.add.reduceat((turned[a] - turned[b]) ** 2, bounds[:-1], axis=1) <= budgets
+                    cosine = (vectors[a] * vectors[b]).sum(1) / (norms[a] * norms[b])
+                    good = apart[:, block] & ~apart[:, :block].any(1) & (cosine >= least)
+                    xs.append(a[good])
+                    ys.append(b[good])
     return np.concatenate(xs), np.concatenate(ys)
 
 
