@@ -87,15 +87,16 @@ def union_services(frames: Mapping[str, DataFrame], tag: str = "service_type") -
 def union_drifting(frames: Iterable[DataFrame], schema=None) -> DataFrame:
     """Stacks tables by column name; absent columns become null.
 
-    With ``schema`` every input is first cast to it, so files whose types drifted
-    (e.g. ``bigint`` against ``double``) still stack.
+    With ``schema`` every input is first cast to it, so files whose types or letter
+    case drifted (e.g. ``bigint`` against ``double``) still stack.
     """
     out = None
     for df in frames:
         if schema is not None:
+            own = {c.lower(): c for c in df.columns}
             df = df.select(
                 *[
-                    (F.col(f.name).cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                    (F.col(own[f.name.lower()]) if f.name.lower() in own else F.lit(None)).cast(f.dataType).alias(f.name)
                     for f in schema.fields
                 ]
             )

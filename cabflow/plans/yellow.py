@@ -13,6 +13,7 @@ from cabflow.functions.text import id_as_int
 from cabflow.operators.quality import Check, check_report
 from cabflow.operators.rankings import top_k
 from cabflow.plans import trips as T
+from cabflow.sources.tables import read_table
 
 TRIP_KEY = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
 
@@ -205,3 +206,27 @@ SELECT c.check, c.column, c.violations, c.violations = 0 AS passed FROM (
   SELECT 'accepted_values', 'payment_type', g FROM v UNION ALL
   SELECT 'accepted_values', 'RatecodeID', h FROM v UNION ALL
   SELECT 'accepted_values', 'store_and_fwd_flag', i FROM v) c"""
+
+
+def zone_pair_skew_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup and dropoff zone with their share of the pickup zone and of all trips.
+
+    Shows how many parts a hot pickup zone should be salted into.  Trips are counted per
+    pair first, so the zone totals add up a few rows per zone; the total count reads no column.
+    """
+    trips = read_table(spark, tables_dir, "yellow_trips")
+    pairs = trips.groupBy("PULocationID", "DOLocationID").agg(F.count("*").alias("trip_count"))
+    zone_trips = F.sum("trip_count").over(Window.partitionBy("PULocationID"))
+    return pairs.withColumn("zone_trips", zone_trips).select(
+        "*", (F.col("trip_count") / F.col("zone_trips")).alias("zone_share"),
+        (F.col("trip_count") / trips.agg(F.count("*")).scalar()).alias("total_share"),
+    )
+
+
+ZONE_PAIR_SKEW_REPORT_SQL = """
+SELECT PULocationID, DOLocationID, count(*) AS trip_count,
+  CAST(sum(count(*)) OVER (PARTITION BY PULocationID) AS bigint) AS zone_trips,
+  count(*) / sum(count(*)) OVER (PARTITION BY PULocationID) AS zone_share,
+  count(*) / sum(count(*)) OVER () AS total_share
+FROM yellow_trips GROUP BY PULocationID, DOLocationID
+"""
