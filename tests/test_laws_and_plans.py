@@ -158,3 +158,13 @@ def test_duration_model_beats_median_baseline(spark, small):
     median = train.select(F.percentile("l", 0.5)).first()[0]
     base = scored.select(F.percentile(F.abs(F.lit(median) - F.col("actual_seconds")), 0.5)).first()[0]
     assert err <= 0.75 * base
+
+
+def test_questions_on_the_mart_read_only_their_months(spark, tiny, capsys):
+    for question in (revenue.monthly_trip_total_job, revenue.top_revenue_zone_job):
+        question(spark, tiny, "yellow").explain("formatted")
+        plan = capsys.readouterr().out
+        assert "GreaterThanOrEqual(tpep_pickup_datetime,2024-01-01" in plan and "LessThan(tpep_pickup_datetime" in plan
+    december = revenue.monthly_trip_total_job(spark, tiny, "yellow", "2023-12").collect()
+    whole = revenue.monthly_trip_total(revenue.zone_revenue_mart_frame(spark, tiny), "yellow", "2023-12").collect()
+    assert december == whole and december[0].total_trips > 0
