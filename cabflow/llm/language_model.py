@@ -1,14 +1,14 @@
 """Score documents with an n-gram language model counted on the corpus itself.
 
 Stupid backoff over words: a word after its predecessor scores the share of the
-predecessor's occurrences that it follows; a pair seen fewer than ``least_count``
-times backs off to ``backoff`` times the word's own share of the corpus.
+predecessor's occurrences that it follows.  Every pair of a scored text was counted with
+the corpus, so each has its own count, be it one, and none has to back off.
 
-The score is computed relationally.  Documents explode into their distinct words and
-word pairs; these are counted by hash, and the counts joined back to the exploded
-n-grams, each of which adds its weight to its document.  A weight is a difference of
-logarithms, so a known pair replaces the backed-off weight of its second word and no
-position of a text is ever shuffled.
+The score is computed relationally.  It is a sum of logarithms of counts: those of the
+pairs, less those of the words that precede, plus that of the first word, less that of
+the corpus.  Documents explode into their distinct words and pairs with a factor for
+each; these are counted by hash, and the counts joined back.  The logarithm of one is
+zero, so n-grams that occur once add nothing and their counts are not kept.
 
 N-grams that make up a hundred-thousandth of the corpus or more, of which there can be
 no more than a hundred thousand words and as many pairs, are broadcast and scored
@@ -17,7 +17,6 @@ where the documents are read; the others have no key frequent enough to fill a t
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,33 +28,40 @@ from cabflow.llm.shingles import words_by_text
 from cabflow.session import run_folder
 from cabflow.sources.tables import read_table
 
-GRAMS = "doc_id long, gram long, times long"
+GRAMS = "doc_id long, gram long, times long, factor long"
 FREQUENT = 1e-5
+#: Stands for all words together; its count is the size of the corpus.
+ALL = 0
 
 
 def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words and pairs of each text.  A word is 32 hash bits, a pair is two words side by side."""
+    """Distinct words and pairs of each text, and ``ALL``.  A word is 32 hash bits, a pair is two words side by side."""
     for whole in batches:
         for lo in range(0, whole.num_rows, 256):
             batch = whole.slice(lo, 256)
             hashes, at = words_by_text(batch.column(1))
             words = np.maximum(hashes >> np.uint64(32), np.uint64(1))
-            grams, times, sizes = [], [], []
+            grams, times, factors, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
             for a, b in zip(at[:-1], at[1:], strict=True):
                 own = words[a:b]
-                gram, n = np.unique(np.concatenate([own, own[:-1] << np.uint64(32) | own[1:]]), return_counts=True)
-                grams.append(gram)
-                times.append(n)
-                sizes.append(len(gram))
+                if not len(own):
+                    sizes.append(0)
+                    continue
+                word, n = np.unique(own, return_counts=True)
+                pair, m = np.unique(own[:-1] << np.uint64(32) | own[1:], return_counts=True)
+                precedes = -n
+                precedes[np.searchsorted(word, own[-1])] += 1
+                precedes[np.searchsorted(word, own[0])] += 1  # the first word also scores its share of the corpus
+                grams += [np.array([ALL], np.uint64), word, pair]
+                times += [[len(own)], n, m]
+                factors += [[-1], precedes, m]
+                sizes.append(1 + len(word) + len(pair))
             doc = batch.column(0).take(pa.array(np.repeat(np.arange(batch.num_rows), sizes)))
-            yield pa.RecordBatch.from_arrays(
-                [doc, pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(times))], names=["doc_id", "gram", "times"]
-            )
+            columns = [pa.array(np.concatenate(c).view(np.int64)) for c in (grams, times, factors)]
+            yield pa.RecordBatch.from_arrays([doc, *columns], names=["doc_id", "gram", "times", "factor"])
 
 
-def score_documents(
-    docs: DataFrame, backoff: float = 0.4, least_count: int = 2, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document id with words: their number, the sum of their log scores, and the perplexity.
 
     Words are runs without ASCII white space, A-Z counting as a-z.  The first word of
@@ -65,29 +71,17 @@ def score_documents(
     """
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     grams = source.mapInArrow(_explode, GRAMS)
-    first, last = F.shiftrightunsigned("gram", 32), F.col("gram").bitwiseAND(0xFFFFFFFF)
-    is_word = first == 0
     folder = run_folder(docs.sparkSession, "ngrams")
-    grams.groupBy("gram").agg(F.sum("times").alias("n")).where(is_word | (F.col("n") >= least_count)).write.parquet(f"{folder}/counts")
+    grams.groupBy("gram").agg(F.sum("times").alias("n")).where((F.col("gram") == ALL) | (F.col("n") > 1)).write.parquet(f"{folder}/counts")
     counts = docs.sparkSession.read.parquet(f"{folder}/counts")
-    words = counts.where(is_word)
-    total = words.agg(F.sum("n")).first()[0] or 1
-
-    alone = lambda n: F.log(backoff * n / total)
-    before, after = words.toDF("first", "n_first"), words.toDF("last", "n_last")
-    known = (
-        counts.where(~is_word).select("gram", "n", first.alias("first"), last.alias("last")).join(before, "first").join(after, "last")
-        .select("gram", "n", (F.log(F.col("n") / F.col("n_first")) - alone(F.col("n_last"))).alias("weight"))
-    )
-    words.select("gram", "n", alone(F.col("n")).alias("weight")).unionByName(known).write.parquet(f"{folder}/weights")
-    weights = docs.sparkSession.read.parquet(f"{folder}/weights")
+    total = counts.where(F.col("gram") == ALL).agg(F.sum("n")).first()[0] or 1
 
-    frequent = F.broadcast(weights.where(F.col("n") >= FREQUENT * total).select("gram", "weight"))
-    rare = weights.where(F.col("n") < FREQUENT * total).select("gram", "weight")
+    frequent = F.broadcast(counts.where(F.col("n") >= FREQUENT * total))
+    rare = counts.where(F.col("n") < FREQUENT * total)
     weighted = grams.join(frequent, "gram").unionByName(grams.join(frequent, "gram", "left_anti").join(rare, "gram"))
     scored = weighted.groupBy("doc_id").agg(
-        F.sum(F.when(is_word, F.col("times"))).alias("n_words"),
-        (F.sum(F.col("times") * F.col("weight")) - math.log(backoff)).alias("log_score"),
+        F.sum(F.when(F.col("gram") == ALL, F.col("times"))).alias("n_words"),
+        F.sum(F.col("factor") * F.log("n")).alias("log_score"),
     )
     return scored.withColumn("perplexity", F.exp(-F.col("log_score") / F.col("n_words")))
 

@@ -176,7 +176,7 @@ def test_language_model_equals_a_plain_computation(spark, texts):
         if t:
             score = math.log(one[t[0]] / total)
             for a, b in itertools.pairwise(t):
-                score += math.log(two[a, b] / one[a]) if two[a, b] > 1 else math.log(0.4 * one[b] / total)
+                score += math.log(two[a, b] / one[a])
             expected[i] = (len(t), round(score, 6))
     got = language_model.score_documents(docs_of(spark, texts)).collect()
     assert {r.doc_id: (r.n_words, round(r.log_score, 6)) for r in got} == expected
