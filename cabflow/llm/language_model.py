@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm.shingles import words_by_text
+from cabflow.llm.shingles import mix, words_by_text
 from cabflow.session import run_folder
 from cabflow.sources.tables import read_table
 
@@ -35,12 +35,12 @@ ALL = 0
 
 
 def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct words and pairs of each text, and ``ALL``.  A word is 32 hash bits, a pair is two words side by side."""
+    """Distinct words and pairs of each text, and ``ALL``.  Each is a 64-bit hash of its own."""
     for whole in batches:
         for lo in range(0, whole.num_rows, 256):
             batch = whole.slice(lo, 256)
             hashes, at = words_by_text(batch.column(1))
-            words = np.maximum(hashes >> np.uint64(32), np.uint64(1))
+            words = np.maximum(hashes, np.uint64(1))
             grams, times, factors, sizes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)], []
             for a, b in zip(at[:-1], at[1:], strict=True):
                 own = words[a:b]
@@ -48,7 +48,7 @@ def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     sizes.append(0)
                     continue
                 word, n = np.unique(own, return_counts=True)
-                pair, m = np.unique(own[:-1] << np.uint64(32) | own[1:], return_counts=True)
+                pair, m = np.unique(np.maximum(mix(own[:-1] * np.uint64(3) + own[1:]), np.uint64(1)), return_counts=True)
                 precedes = -n
                 precedes[np.searchsorted(word, own[-1])] += 1
                 precedes[np.searchsorted(word, own[0])] += 1  # the first word also scores its share of the corpus

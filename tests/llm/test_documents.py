@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cabflow.llm import (
@@ -182,6 +183,14 @@ def test_language_model_equals_a_plain_computation(spark, texts):
     assert {r.doc_id: (r.n_words, round(r.log_score, 6)) for r in got} == expected
 
 
+def test_words_that_share_half_their_hash_are_counted_apart(monkeypatch):
+    alike = np.array([(7 << 32) + 1, (7 << 32) + 2, (7 << 32) + 1], np.uint64)
+    monkeypatch.setattr(language_model, "words_by_text", lambda texts: (alike, np.array([0, 3])))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["a b a"])], names=["doc_id", "text"])
+    (rows,) = language_model._explode([batch])
+    assert sorted(rows.column("times").to_pylist()) == [1, 1, 1, 2, 3]  # b, two pairs, a, all words
+
+
 def test_languages_of_documents_kept_out_of_training(spark, small):
     docs = language_id.identified_documents(spark, small).join(spark.read.parquet(f"{small}/documents.parquet"), "doc_id")
     rows = docs.where("held_out and lang is not null").select("lang", "lang_pred", "score").collect()
