@@ -1,8 +1,8 @@
 """Find secrets in texts: known formats, and strings that compression finds surprising.
 
 A string next to a word like ``password`` is measured by its novelty: the bytes that
-zstandard needs for it beyond the text around it, primed with a dictionary of source
-code and common identifiers.  Names, paths and repeated values compress well; random
+zstandard needs for it beyond ordinary text and the text around it, primed with a
+dictionary of source code and common identifiers.  Names, paths and repeated values compress well; random
 keys do not, and are reported.
 """
 
@@ -43,6 +43,16 @@ database_url connection_string example placeholder your_api_key_here xxxxxxxxxxx
 http://localhost:8080/api/v1/users https://www.example.com/index.html /usr/local/bin/python
 """
 
+#: Read before the surroundings, so that ordinary letters cost little also where these are short.
+ORDINARY_TEXT = """The responsibilities of international organisations were characteristically misunderstood, notwithstanding considerable
+administrative experience. Telecommunication companies disproportionately underestimated environmental consequences; nevertheless,
+their representatives acknowledged the transformation. Die Versicherungsgesellschaften und Rechtsanwaltskanzleien beschleunigen die
+Zusammenarbeit. Les gouvernements reconnaissent immédiatement l'administration. Las organizaciones internacionales desarrollaron.
+class AbstractConnectionHandler(BaseRequestHandler): def get_default_configuration(self, maximum_number_of_connections=None):
+MAX_CONNECTION_TIMEOUT = DEFAULT_BUFFER_SIZE; application/x-www-form-urlencoded; createAuthenticationProvider(userSessionManager)
+/usr/local/share/applications/documentation state-of-the-art implementation-dependent test_invalid_argument_raises_exception
+"""
+
 KINDS = ("assign", "access", "hex", "novel")
 FOUND = "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string"
 
@@ -67,18 +77,17 @@ class Novelty:
 
     def bytes_per_char(self, text: str, start: int, end: int, around: int = 200) -> float:
         """Extra compressed bytes for each character of ``text[start:end]``."""
-        before, value, after = text[max(0, start - around) : start], text[start:end], text[end : end + around]
-        return (self._size(before + after + value) - self._size(before + after)) / len(value)
+        value, near = text[start:end], ORDINARY_TEXT + text[max(0, start - around) : start] + text[end : end + around]
+        if "_" in value and value.isupper():  # the name of a constant is as ordinary as its words
+            value = value.lower()
+        return (self._size(near + value) - self._size(near)) / len(value)
 
     def _size(self, text: str) -> int:
         return len(self.compressor.compress(text.encode("utf-8", "replace")))
 
 
 def novel_spans(text: str, novelty: Novelty, least: float = 0.75, reach: int = 40) -> list[tuple[int, int, int]]:
-    """Strings within ``reach`` characters after a sensitive word that take ``least`` bytes a character or more.
-
-    Only strings with letters and at least two digits are measured.
-    """
+    """Strings within ``reach`` characters after a sensitive word that take ``least`` bytes a character or more."""
     lower = text.lower()
     if not any(w in lower for w in CONTEXT_WORDS):
         return []
@@ -86,8 +95,7 @@ def novel_spans(text: str, novelty: Novelty, least: float = 0.75, reach: int = 4
     for word in CONTEXT.finditer(text):
         for m in CANDIDATE.finditer(text, word.end(), min(len(text), word.end() + reach + 16)):
             value = CANDIDATE.match(text, m.start())[0]  # whole, also beyond the reach
-            if sum(c.isdigit() for c in value) >= 2 and any(c.isalpha() for c in value):
-                spans.add((m.start(), 3, m.start() + len(value)))
+            spans.add((m.start(), 3, m.start() + len(value)))
     return [s for s in spans if novelty.bytes_per_char(text, s[0], s[2]) >= least]
 
 

@@ -162,6 +162,17 @@ def test_secrets_by_format_and_novelty(spark):
     assert "Zk29" not in clean[2] and "hunter22" not in clean[0] and clean[3] == texts[3]
 
 
+def test_keys_with_few_digits_are_novel_and_long_words_are_not():
+    # All keys are made up for this test.
+    rng, novelty = random.Random(2), secret_scan.Novelty()
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    keys = ["".join(rng.choices(letters, k=k)) + digit for k in (16, 20, 32) for digit in ("", "7") for _ in range(100)]
+    found = [secret_scan.novel_spans(f"Authorization: Bearer {key} is what they sent.", novelty) for key in keys]
+    assert sum(spans == [(22, 3, 22 + len(key))] for key, spans in zip(keys, found, strict=True)) >= 0.99 * len(keys)
+    for word in ("internationalization", "uncharacteristically", "counterproductive", "DEFAULT_TOKEN_LIFETIME", "authentication_header", "=" * 40):
+        assert not secret_scan.novel_spans(f"the token {word} is only a word", novelty), word
+
+
 def test_license_lines(spark):
     text = "Intro\nreleased under the MIT license!\n* * Licensed under the Apache License Version 2.0\nLicensed taxi under a bridge"
     got = licenses.find_licenses(docs_of(spark, [text, None]), licenses.NOTICES).collect()
