@@ -20,7 +20,7 @@ from cabflow.sources.tables import read_table
 
 SLOTS = 1 << 16
 UNKNOWN = "und"
-_LETTER = np.fromiter((chr(c).isalpha() for c in range(1 << 16)), bool, 1 << 16)
+_LETTER = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
 def gram_slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -32,7 +32,7 @@ def gram_slots(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     codes, sizes = [], []
     for text in texts:
         own = np.frombuffer((text or "").lower().encode("utf-32-le", "replace"), np.uint32)
-        letter = _LETTER[np.minimum(own, 0xFFFF)] | (own > 0xFFFF) if own.max(initial=0) > 0xFFFF else _LETTER[own]
+        letter = _LETTER[own]
         kept = letter.copy()
         kept[1:] |= letter[:-1]
         own = np.where(letter, own, 32)[kept]

@@ -212,12 +212,12 @@ def test_languages_of_documents_kept_out_of_training(spark, small):
 def test_prediction_does_not_depend_on_neighbouring_texts():
     rng = np.random.default_rng(1)
     model = language_id.LanguageModel(["a", "b"], np.vstack([rng.normal(size=(language_id.SLOTS, 2)), np.zeros((1, 2))]), np.zeros(2), 1.0)
-    texts = ["x", "", "ab", None, "12 ?", "Hello there", "é"]
+    texts = ["x", "", "ab", None, "12 ?", "Hello there", "é", "🎉🚕 🎉", "𐐀𠀀"]
     together = model.predict(texts)
     alone = [model.predict([t]) for t in texts]
     assert together[0] == [lang[0] for lang, _ in alone]
     assert np.allclose(together[1], [score[0] for _, score in alone])
-    assert [together[0][i] for i in (1, 3, 4)] == ["und"] * 3
+    assert [i for i, lang in enumerate(together[0]) if lang == "und"] == [1, 3, 4, 7]
 
 
 def test_license_lines_equal_brute_force(spark):
