@@ -28,8 +28,8 @@ from cabflow.sources.tables import read_table
 #: A pair at similarity 0.8 misses all bands once in 300,000 times.
 BANDS, BAND_ROWS = 24, 4
 SKETCH_WORDS = 4
-#: Allowance for the sketch's error, four standard deviations.
-SKETCH_SLACK = 0.2
+#: Allowance for the sketch's error: it drops one in 2.4 million pairs at similarity 0.8, fewer than the bands miss.
+SKETCH_SLACK = 0.3
 TILE_ROWS, TILE_BYTES = 1024, 16 << 20
 
 _FACTORS = mix(np.arange(1, BANDS * BAND_ROWS + 1, dtype=np.uint64)) | np.uint64(1)

@@ -83,6 +83,23 @@ def test_near_duplicate_groups_equal_brute_force(spark, texts):
     assert sorted(map(tuple, got)) == [(i, len(sets[i]), root[i], root[i] == i) for i in range(len(texts))]
 
 
+def test_sketches_drop_fewer_similar_pairs_than_the_bands_miss():
+    """The exact chance for a pair at similarity 0.8 that shares a band."""
+    rows, bands, bits = near_duplicates.BAND_ROWS, near_duplicates.BANDS, 64 * near_duplicates.SKETCH_WORDS
+    chance = lambda n, d: math.comb(n, d) * 0.2**d * 0.8 ** (n - d)
+    no_band = np.ones(1)  # by the number of samples that differ
+    for _ in range(bands):
+        no_band = np.convolve(no_band, [0, *(chance(rows, d) for d in range(1, rows + 1))])
+    odd = np.arange(bits + 1)
+    now, dropped = (odd == 0).astype(float), 0.0
+    far = near_duplicates.estimated_similarity(odd) < 0.8 - near_duplicates.SKETCH_SLACK
+    for d in range(rows * bands + 1):
+        dropped += (chance(rows * bands, d) - no_band[d]) * now[far].sum()
+        for _ in range(2):  # a sample that differs flips one bit of each sketch
+            now = np.append(0, (now * (1 - odd / bits))[:-1]) + np.append((now * odd / bits)[1:], 0)
+    assert dropped < no_band.sum() < 1 / 300_000
+
+
 def test_a_large_group_split_into_tiles_stays_whole(spark, texts, monkeypatch):
     monkeypatch.setattr(near_duplicates, "TILE_ROWS", 3)
     got = near_duplicates.group_near_duplicates(docs_of(spark, [texts[6] + f" {i}" for i in range(40)])).collect()
