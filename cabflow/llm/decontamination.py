@@ -5,7 +5,8 @@ least m + 1 - q(k + 1) of its q-grams with the text, on diagonals at most k apar
 document's q-grams are looked up among those of the passages, hits are counted in
 overlapping diagonal bands, and bands that reach the bound are verified by a banded
 alignment.  Letters and digits alone count, without case, so spacing and punctuation
-neither hide a passage nor use up edits.
+neither hide a passage nor use up edits.  Short passages are looked up by shorter
+q-grams, of which enough stay whole between the edits.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import functions as F
 
 from cabflow.sources.tables import read_table
 
-Q = 12
+#: Lengths of q-grams; a passage takes the first that leaves it a bound of a quarter of its letters.
+Q = (12, 8, 4, 2)
+LEAST_LETTERS = 24
 FOUND = "doc_id long, item_id long, start long, end long, edits long"
 _KEPT = np.fromiter((chr(c).isalnum() for c in range(1 << 16)), bool, 1 << 16)
 _POWERS = [np.uint64(pow(0x9E3779B97F4A7C15, n, 1 << 64)) for n in (1, 2, 4)]
@@ -38,28 +41,46 @@ def letters(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return codes[kept].astype(np.uint64), kept
 
 
-def grams(codes: np.ndarray) -> np.ndarray:
+def grams(codes: np.ndarray, q: int) -> np.ndarray:
     """A 64-bit hash of the q-gram at each position."""
-    if len(codes) < Q:
+    if len(codes) < q:
         return np.empty(0, np.uint64)
-    two = codes[:-1] * _POWERS[0] + codes[1:]
-    four = two[:-2] * _POWERS[1] + two[2:]
-    eight = four[:-4] * _POWERS[2] + four[4:]
-    hashed = eight[:-4] * _POWERS[2] + four[8:]
+    hashed = two = codes[:-1] * _POWERS[0] + codes[1:]
+    if q >= 4:
+        hashed = four = two[:-2] * _POWERS[1] + two[2:]
+    if q >= 8:
+        hashed = four[:-4] * _POWERS[2] + four[4:]
+    if q == 12:
+        hashed = hashed[:-4] * _POWERS[2] + four[8:]
     return (hashed ^ (hashed >> np.uint64(29))) * _POWERS[0]
 
 
+def gram_length(size: int, edit_share: float) -> int:
+    """The longest q-grams by which a passage of ``size`` letters is found with all its edits."""
+    edits = int(size * edit_share)
+    return next((q for q in Q if size + 1 - q * (edits + 1) >= size / 4), Q[-1])
+
+
+def by_gram_length(items: list[tuple[int, str]], edit_share: float) -> list[Passages]:
+    """The passages, those with q-grams of one length together."""
+    groups: dict[int, list[tuple[int, str]]] = {}
+    for item in items:
+        groups.setdefault(gram_length(len(letters(item[1])[0]), edit_share), []).append(item)
+    return [Passages(group, edit_share, q) for q, group in groups.items()]
+
+
 class Passages:
     """The q-grams of a block of passages, ready to be looked up."""
 
-    def __init__(self, items: list[tuple[int, str]], edit_share: float):
+    def __init__(self, items: list[tuple[int, str]], edit_share: float, q: int):
+        self.q = q
         self.ids = [i for i, _ in items]
         self.codes = [letters(t)[0] for _, t in items]
         sizes = np.array([len(c) for c in self.codes], np.int64)
-        # No more edits than leave the lemma a bound of at least a quarter of the passage's q-grams.
-        self.edits = np.minimum(sizes * edit_share, (0.75 * sizes + 1) / Q - 1).astype(np.int64)
-        self.bound = np.maximum(1, sizes + 1 - Q * (self.edits + 1))
-        hashes = [grams(c) for c in self.codes]
+        # No more edits than leave the lemma a bound; only shares near a half come to that.
+        self.edits = np.minimum(sizes * edit_share, sizes / q - 1).astype(np.int64)
+        self.bound = np.maximum(1, sizes + 1 - q * (self.edits + 1))
+        hashes = [grams(c, q) for c in self.codes]
         item = np.repeat(np.arange(len(items)), [len(h) for h in hashes])
         offset = np.concatenate([np.arange(len(h)) for h in hashes] or [np.empty(0, np.int64)])
         every = np.concatenate(hashes or [np.empty(0, np.uint64)])
@@ -72,8 +93,8 @@ class Passages:
         """``(item, start, end, edits)`` of each passage in the text: its best place, positions in the text."""
         codes, kept = letters(text)
         hits = []
-        for lo in range(0, max(len(codes) - Q + 1, 0), 1 << 18):
-            found = grams(codes[lo : lo + (1 << 18) + Q - 1])
+        for lo in range(0, max(len(codes) - self.q + 1, 0), 1 << 18):
+            found = grams(codes[lo : lo + (1 << 18) + self.q - 1], self.q)
             place = np.flatnonzero(self.slots[found >> np.uint64(64 - _SLOTS)])
             first, last = (np.searchsorted(self.hashes, found[place], side) for side in ("left", "right"))
             times = last - first
@@ -138,7 +159,7 @@ def find_passages(
     """One row per document and passage found in it: the best place in code points and its edits.
 
     A passage matches with at most ``edit_share`` of its letters and digits edited.
-    Those of fewer than 2q letters and digits, empty and null ones are too short to tell
+    Those of fewer than 24 letters and digits, empty and null ones are too short to tell
     and match nothing; so do null and empty documents.  Repeated documents repeat
     their findings; repeated passages are each reported.  The passages are a stated
     query set: they reach the tasks in blocks of at most ``block_chars`` characters
@@ -148,7 +169,7 @@ def find_passages(
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found, block, size = [], [], 0
     for row in kept.toLocalIterator():
-        if len(letters(row.body)[0]) < 2 * Q:
+        if len(letters(row.body)[0]) < LEAST_LETTERS:
             continue
         if block and size + len(row.body) > block_chars:
             found.append(_search(source, block, edit_share))
@@ -162,11 +183,11 @@ def _search(docs: DataFrame, block: list[tuple[int, str]], edit_share: float) ->
     sent = docs.sparkSession.sparkContext.broadcast(block)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        passages = Passages(sent.value, edit_share)
+        blocks = by_gram_length(sent.value, edit_share)
         for batch in batches:
             rows = [
                 (doc.as_py(), *found) for doc, text in zip(batch.column(0), batch.column(1), strict=True)
-                for found in passages.find(text.as_py())
+                for passages in blocks for found in passages.find(text.as_py())
             ]
             columns = list(zip(*rows, strict=True)) or [()] * 5
             yield pa.RecordBatch.from_arrays(

@@ -167,6 +167,19 @@ def test_passages_are_found_up_to_their_edits(spark):
     assert f"Before. {passage} After."[got[0].start : got[0].end] == passage.rstrip(".")
 
 
+@pytest.mark.parametrize("share", [0.05, 0.1, 0.2])
+def test_short_passages_are_found_with_all_their_edits(share):
+    rng = random.Random(3)
+    for size in range(24, 90):
+        passage, edits = "".join(rng.choices("abcdefghijklmnop", k=size)), int(size * share)
+        changed = list(passage)
+        for k in range(edits):
+            changed[(k + 1) * size // (edits + 1)] = "z"
+        text = "some words before " + "".join(changed) + " and after"
+        (passages,) = decontamination.by_gram_length([(1, passage)], share)
+        assert [(i, n) for i, _, _, n in passages.find(text)] == [(1, edits)], size
+
+
 def test_secrets_by_format_and_novelty(spark):
     # All credentials are made up for this test.
     key, code = "AKIA" + "Q7" * 8, "0123456789abcdef01234567"
