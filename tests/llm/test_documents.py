@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pytest
 
 from cabflow.llm import (
-    decontamination, language_id, language_model, licenses, near_duplicates, packing, secret_scan, sharding,
+    decontamination, language_id, language_model, license_texts, licenses, near_duplicates, packing, secret_scan, sharding,
 )
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
@@ -265,15 +266,44 @@ def test_license_lines_equal_brute_force(spark):
 
     def pairs(text):
         words = re.findall(r"[^\W_]+", text.lower())
-        return set(zip(words, words[1:]))
+        return list(zip(words, words[1:]))
 
     expected = {}
     for i, text in enumerate(texts):
-        for name, body in sorted(licenses.NOTICES.items()):
-            a, b = pairs(text), pairs(body)
-            dice = 2 * len(a & b) / max(1, len(a) + len(b))
-            if dice >= 0.8 and dice > expected.get(i, ("", 0))[1]:
-                expected[i] = (name, dice)
+        runs, own = [], pairs(text)
+        for name, body in licenses.NOTICES.items():
+            known = set(pairs(body))
+            for start in range(len(own)):
+                best = (0.0, 0)
+                for end in range(start, len(own)):
+                    run = own[start : end + 1]
+                    shared = len(known & set(run))
+                    both = len(known) + shared + sum(p not in known for p in run)
+                    best = max(best, (2 * shared / both, shared))
+                dice, shared = best
+                if dice >= 0.8:
+                    runs.append((round(2 * shared / dice) - 3 * shared, name, start, dice))
+        if runs:
+            expected[i] = min(runs)[1::2]
     got = licenses.find_licenses(docs_of(spark, texts), licenses.NOTICES).collect()
-    assert {r.doc_id: (r.notice, r.dice) for r in got} == expected
+    assert {r.doc_id: (r.notice, r.dice) for r in got} == expected and len(got) == len(expected)
     assert len(expected) > 100
+
+
+def test_license_texts_and_notices_over_lines_or_inside_them(spark):
+    known = dict(reversed(license_texts.LICENSE_TEXTS))
+    every = [*licenses.NOTICES.items(), *license_texts.LICENSE_TEXTS]
+    mit = " ".join(known["MIT"].split())
+    texts = [
+        "This project is released under the MIT License.",
+        "Intro\n\n# Licensed under the Apache\n# License, Version 2.0.\nMore text",
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Copyright\n" + textwrap.fill(mit, 70) + "\nthe end of the software",
+        "Released under the MIT License.\n" * 3 + "Licensed under CC BY-NC-SA 4.0.",
+    ]
+    got = licenses.find_licenses(docs_of(spark, texts + [body for _, body in every]), every).collect()
+    found = {i: [(r.line_no, r.notice) for r in sorted(got, key=lambda r: r.line_no) if r.doc_id == i] for i in range(len(texts) + len(every))}
+    assert [found[i] for i in range(5)] == [
+        [(0, "MIT")], [(2, "Apache-2.0")], [(0, "AGPL-3.0")], [(1, "MIT")], [(0, "MIT"), (1, "MIT"), (2, "MIT"), (3, "CC-BY-NC-SA-4.0")],
+    ]
+    assert [found[5 + i] for i in range(len(every))] == [[(0, name)] for name, _ in every]
