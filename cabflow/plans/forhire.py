@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.functions.apply import apply_function
 from cabflow.functions.codes import base_code
 from cabflow.functions.text import route_label
-from cabflow.functions.time import calendar_date
+from cabflow.functions.time import calendar_date, time_bucket
 from cabflow.operators.aggregates import max_duration_by_day
 from cabflow.operators.joins import zone_lookup
 from cabflow.operators.rankings import top_k
 from cabflow.plans import trips as T
-from cabflow.schemas import FHV_NAMES
-from cabflow.session import run_folder
+from cabflow.schemas import FHV_NAMES, FHV_SCHEMA
+from cabflow.session import run_folder, use_utc
+from cabflow.sources.csv_files import read_csv_by_name
 
 
 def max_duration_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,6 +64,41 @@ def top_routes(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     return top_k(counts, [F.desc("trip_count"), F.asc_nulls_last("pu_do_pair")], k)
 
 
+def load_csv_files(spark: SparkSession, paths: Sequence[str], types: str = "declared") -> DataFrame:
+    """Monthly for-hire CSV files as trips, whatever the order of their columns.
+
+    ``types``: ``declared`` gives the types of the trips table, ``text`` keeps every field
+    as text, ``inferred`` finds types that hold all values.
+    """
+    if types not in ("declared", "text", "inferred"):
+        raise ValueError(f"unknown types: {types}")
+    use_utc(spark)
+    return read_csv_by_name(spark, paths, FHV_SCHEMA if types == "declared" else None, infer=types == "inferred", file_column="source_file")
+
+
+def base_activity(trips: DataFrame, clean: Callable[[str], str | None]) -> DataFrame:
+    """Trips, shared trips and pickup zones per base and month, with bases as ``clean`` names them.
+
+    Trips are counted by their base as written first, so the caller's Python function sees
+    few rows and the busiest base is summed where its trips are read.
+    """
+    counts = trips.groupBy(
+        F.col("dispatching_base_num").alias("written"), time_bucket(F.col("pickup_datetime"), "month").alias("pickup_month"), "PULocationID"
+    ).agg(F.count("*").alias("trips"), F.count_if(F.col("SR_Flag") == "1").alias("shared"))
+    return counts.groupBy(apply_function(F.col("written"), clean).alias("base"), "pickup_month").agg(
+        F.sum("trips").alias("trip_count"), F.sum("shared").alias("shared_trips"), F.count_distinct("PULocationID").alias("pickup_zones")
+    )
+
+
+def outer_spaces_and_case(base: str) -> str:
+    return base.strip().upper()
+
+
+def fhv_base_activity(spark: SparkSession, tables_dir: str, clean: Callable[[str], str | None] = outer_spaces_and_case) -> DataFrame:
+    """Monthly activity of each for-hire base, whatever the case and outer spaces of its number."""
+    return base_activity(T.fhv(spark, tables_dir), clean)
+
+
 def fhv_base_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coded base id, pickup and dropoff dates and zones of every trip."""
     return T.fhv(spark, tables_dir).select(
@@ -115,6 +153,10 @@ TOP_DAYS_BY_DURATION_SQL = f"""SELECT CAST(row_number() OVER (ORDER BY max_durat
   pickup_date, max_duration_minutes FROM ({MAX_DURATION_BY_DAY_SQL})
 ORDER BY rank LIMIT 5"""
 
+FHV_BASE_ACTIVITY_SQL = """SELECT upper(trim(dispatching_base_num)) AS base, date_trunc('month', pickup_datetime) AS pickup_month,
+  COUNT(*) AS trip_count, COUNT(*) FILTER (WHERE SR_Flag = '1') AS shared_trips, COUNT(DISTINCT PULocationID) AS pickup_zones
+FROM fhv_trips GROUP BY ALL"""
+
 TOP_DISPATCH_BASES_SQL = """SELECT CAST(row_number() OVER (ORDER BY trip_count DESC, dispatching_base_num ASC NULLS LAST) AS INTEGER) AS rank,
   dispatching_base_num, trip_count
 FROM (SELECT dispatching_base_num, COUNT(*) AS trip_count FROM fhv_trips GROUP BY 1)
