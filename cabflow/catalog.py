@@ -130,6 +130,11 @@ def partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def partition_values(spark: SparkSession, table: str) -> set[str]:
+    """The values of a table's only partition column, as text."""
+    return {_unescape(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Location").collect()
     return rows[0]["data_type"]
@@ -160,9 +165,7 @@ def replace_partitions(spark: SparkSession, table: str, part_col: str, new_rows:
     unknown = present_text - {_text(v) for v in affected}
     if unknown:
         raise ValueError(f"rows outside the affected partitions: {sorted(unknown)[:5]}")
-    existing = {
-        r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()
-    }
+    existing = partition_values(spark, table)
 
     for statement in _swap_statements(table, part_col, side, affected, present, existing):
         spark.sql(statement)
@@ -170,6 +173,14 @@ def replace_partitions(spark: SparkSession, table: str, part_col: str, new_rows:
     return sorted(present)
 
 
+def move_partitions(spark: SparkSession, table: str, part_col: str, folder: str, parts: list) -> None:
+    """Points existing partitions to their folders under ``folder``, one after the other."""
+    existing = {_text(p) for p in parts}
+    for statement in _swap_statements(table, part_col, folder, parts, set(parts), existing):
+        spark.sql(statement)
+    spark.catalog.refreshTable(table)
+
+
 def _swap_statements(table: str, part_col: str, side: str, affected: list, present: set, existing: set[str]) -> list[str]:
     """The catalog changes of a swap; stopped after any of them, no partition has lost its rows."""
     at = {v: f"PARTITION ({_partition_spec(part_col, v)})" for v in affected}

@@ -4,8 +4,8 @@ Money sums are order-independent: each value is split into whole cents (summed a
 a 64-bit integer, which is exact) and a residual (zero for values with at most two
 decimals, summed as a double).  The result is ``cents / 100 + residual``, which for
 cent amounts is the correctly rounded exact sum, whatever the order in which
-partitions are combined, at the cost of integer additions.  Means are that sum
-divided by the count.  Spark runs the usual partial (map-side) and final
+partitions are combined, at the cost of integer additions.  Values of ten million and
+more, infinite ones and NaN are summed as doubles.  Means are that sum divided by the count.  Spark runs the usual partial (map-side) and final
 aggregation around one shuffle on the grouping keys.
 """
 
@@ -36,14 +36,16 @@ REVENUE_MEANS = [
 ]
 
 
-def _cents(col: Column) -> Column:
-    return F.rint(col.cast("double") * F.lit(100.0)).cast("bigint")
+def _cents(value: Column) -> Column:
+    """Whole cents of an ordinary amount, 0 for others: billions of rows of these fit a 64-bit sum."""
+    return F.when(F.abs(value) < 1e7, F.rint(value * F.lit(100.0)).cast("bigint")).when(value.isNotNull(), F.lit(0))
 
 
 def exact_sum(col: Column) -> Column:
     """Order-independent sum of a double column; null when every value is null."""
-    cents = _cents(col)
-    residual = col.cast("double") - cents.cast("double") / F.lit(100.0)
+    value = col.cast("double")
+    cents = _cents(value)
+    residual = value - cents.cast("double") / F.lit(100.0)
     return F.sum(cents).cast("double") / F.lit(100.0) + F.sum(residual)
 
 

@@ -75,6 +75,17 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     return _remove_matches(target, batch, keys).unionByName(batch)
 
 
+def difference(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows that two tables do not hold equally often, with ``copies_old`` and ``copies_new``.
+
+    Columns match by name; values must be equal, and null equals null.  Copies are counted
+    where they are read and each side is shuffled once, so a row repeated very often is no burden.
+    """
+    sides = old.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
+    counted = sides.groupBy(*old.columns).agg((F.count("*") - F.sum("_new")).alias("copies_old"), F.sum("_new").alias("copies_new"))
+    return counted.where("copies_old != copies_new")
+
+
 def replace_interval(target: DataFrame, batch: DataFrame, ts: str, start, end) -> DataFrame:
     """Target rows outside ``[start, end)`` (null times kept) plus the batch rows inside it.
 

@@ -8,8 +8,9 @@ ignore nulls.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,14 +93,30 @@ def check_primary_key(df: DataFrame, keys: Sequence[str], nulls_violate: bool =
     )
 
 
-def check_query(spark: SparkSession, sql: str, expected, args: dict | None = None, name: str = "custom") -> DataFrame:
-    """A scalar query compared (null-safe) with an expected value; violations is 0 or 1."""
-    result = spark.sql(sql, args=args or {})
-    value = result.select(F.col(f"`{result.columns[0]}`").alias("v"))
-    return value.select(
-        F.lit(name).alias("check"), F.lit(None).cast("string").alias("column"),
-        F.when(F.col("v").eqNullSafe(F.lit(expected)), 0).otherwise(1).cast("bigint").alias("violations"),
-    ).withColumn("passed", F.col("violations") == 0)
+def check_queries(spark: SparkSession, tables: Mapping[str, DataFrame], checks: Sequence[tuple[str, str, int]], stop: bool = False) -> DataFrame:
+    """A caller's own checks: ``check``, ``expected``, ``actual`` and ``passed``.
+
+    Each check is a name, a SQL query over the named tables that gives one whole number, and the
+    number expected.  A null or no number does not pass.  With ``stop`` a failed
+    check raises ``CheckFailed`` once all have run, so a load can end there.
+    """
+    for name, table in tables.items():
+        table.createOrReplaceTempView(name)
+    rows = [
+        spark.sql(f"SELECT ({query}) AS actual").select(
+            F.lit(name).alias("check"), F.lit(expected).cast("bigint").alias("expected"), F.col("actual").cast("bigint"),
+            F.col("actual").eqNullSafe(F.lit(expected)).alias("passed"),
+        )
+        for name, query, expected in checks
+    ]
+    report = reduce(DataFrame.unionByName, rows)
+    if not stop:
+        return report
+    found = report.collect()
+    failed = [f"{r.check}: {r.actual}, expected {r.expected}" for r in found if not r.passed]
+    if failed:
+        raise CheckFailed("; ".join(failed))
+    return spark.createDataFrame(found, report.schema)
 
 
 class CheckFailed(RuntimeError):

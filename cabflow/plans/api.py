@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cabflow import catalog
 from cabflow.operators.aggregates import category_share, date_span
 from cabflow.session import use_utc
-from cabflow.sources.paged_api import TRIP_RECORD_FIELDS, records_from_pages
+from cabflow.sources.paged_api import TRIP_RECORD_FIELDS, read_paged_api, records_from_pages
 from cabflow.sources.tables import read_table
 
 
@@ -18,14 +18,16 @@ def api_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records_from_pages(read_table(spark, tables_dir, "api_pages"))
 
 
-def rest_trips_load(spark: SparkSession, tables_dir: str, target: tuple[str, str] | None = None) -> DataFrame:
-    """Appends every record to a ``trips`` table and returns the table.
+def load_api_trips(spark: SparkSession, url: str, target: tuple[str, str] | None = None, **options) -> DataFrame:
+    """Requests pages of 1,000 records until an empty one, appends every record to a ``trips`` table and returns it.
 
     ``target`` is the database and folder of an earlier run, to which a rerun
-    appends again; without it the table is new.
+    appends again; without it the table is new.  A failed request fails the load, which then
+    adds nothing.  ``options`` are those of ``PagedApiDataSource``.
     """
+    use_utc(spark)
     db, folder = target or catalog.run_database(spark, "rest_trips_load")
-    records = api_records(spark, tables_dir)
+    records = read_paged_api(spark, url=url, **options)
     records.write.mode("append").format("parquet").option("path", f"{folder}/trips").saveAsTable(f"{db}.trips")
     return spark.table(f"{db}.trips")
 
@@ -62,7 +64,7 @@ r AS (SELECT i.page, CAST(i.position AS INTEGER) AS position, json_extract(p.bod
       FROM i JOIN p USING (page))
 SELECT page, position, {", ".join(_field(n, t) for n, t in TRIP_RECORD_FIELDS)} FROM r"""
 
-REST_TRIPS_LOAD_SQL = _RECORDS
+API_TRIPS_SQL = _RECORDS
 REST_TRIP_DATE_SPAN_SQL = f"""SELECT min(CAST(Trip_Pickup_DateTime AS DATE)) AS start_date,
   max(CAST(Trip_Pickup_DateTime AS DATE)) AS end_date FROM ({_RECORDS})"""
 REST_CREDIT_CARD_SHARE_SQL = f"""SELECT CASE WHEN COUNT(*) > 0 THEN 100.0 * COUNT(*) FILTER (WHERE lower(trim(Payment_Type)) = 'credit')

@@ -7,12 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.time import ntz, trip_duration
-from cabflow.operators.aggregates import count_distinct, distinct_values, profile_columns, row_count
 from cabflow.functions.text import id_as_int
+from cabflow.functions.time import calendar_date, ntz, trip_duration
+from cabflow.operators.aggregates import count_distinct, distinct_values, exact_sum, profile_columns, row_count
+from cabflow.operators.incremental import difference
 from cabflow.operators.quality import Check, check_report
 from cabflow.operators.rankings import top_k
+from cabflow.operators.under_way import hourly_load
 from cabflow.plans import trips as T
+from cabflow.schemas import YELLOW_NAMES
 from cabflow.sources.tables import read_table
 
 TRIP_KEY = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
@@ -146,6 +149,51 @@ def yellow_column_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_report(T.yellow(spark, tables_dir), YELLOW_CHECKS)
 
 
+def hourly_trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most trips under way at one instant and hours driven, per clock hour; repeats and corrections of a trip count once."""
+    trips = T.yellow(spark, tables_dir).select(*TRIP_KEY).distinct()
+    return hourly_load(trips, "tpep_pickup_datetime", "tpep_dropoff_datetime").select(
+        "hour", F.col("peak").alias("peak_trips"), F.col("hours").alias("trip_hours")
+    )
+
+
+def zone_trend(trips: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Revenue per zone and date, its mean over seven dates and its change on the date a week earlier.
+
+    Trips are summed per zone and date before every zone gets a row for each date from
+    ``start`` to ``end``, so the grid is built from the few zones that have trips.
+    """
+    first, last = F.lit(start), F.lit(end)
+    date = calendar_date(F.col("tpep_pickup_datetime"))
+    inside = trips.where((F.col("tpep_pickup_datetime") >= ntz(start)) & (F.col("tpep_pickup_datetime") < ntz(end + dt.timedelta(days=1))))
+    days = inside.groupBy(F.col("PULocationID").alias("zone"), date.alias("trip_date")).agg(
+        F.count("*").alias("trips"), F.round(exact_sum(F.col("total_amount")), 2).try_cast("decimal(18,2)").alias("amount")
+    )
+    grid = days.select(F.col("zone").alias("of_zone")).distinct().select("of_zone", F.explode(F.sequence(first, last)).alias("date"))
+    filled = grid.join(days, F.col("of_zone").eqNullSafe(F.col("zone")) & (F.col("date") == F.col("trip_date")), "left").select(
+        F.col("of_zone").alias("zone"), F.col("date").alias("trip_date"), F.coalesce("trips", F.lit(0)).alias("trip_count"),
+        F.when(F.col("trips").isNull(), F.lit(0).cast("decimal(18,2)")).otherwise(F.col("amount")).alias("revenue"),
+    )
+    by_date = Window.partitionBy("zone").orderBy("trip_date")
+    week = by_date.rowsBetween(-6, 0)
+    return filled.select(
+        "*", (F.sum("revenue").over(week).cast("double") / F.count("*").over(week)).alias("revenue_7d"),
+        (F.col("revenue") - F.lag("revenue", 7).over(by_date)).cast("decimal(18,2)").alias("week_change"),
+    )
+
+
+def daily_zone_trend(spark: SparkSession, tables_dir: str, start: dt.date = dt.date(2023, 10, 1), end: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
+    return zone_trend(T.yellow(spark, tables_dir), start, end)
+
+
+def republished_month_diff(
+    spark: SparkSession, tables_dir: str, old: str = "yellow_tripdata_2023-11.parquet", new: str = "yellow_tripdata_2023-11_v2.parquet"
+) -> DataFrame:
+    """Trips that a republished file adds, drops or repeats differently, with their copies in both files."""
+    trips = T.yellow(spark, tables_dir)
+    return difference(*[trips.where(F.col("source_file") == name).select(*YELLOW_NAMES) for name in (old, new)])
+
+
 # ---------------------------------------------------------------- the same results in DuckDB SQL (for tests)
 
 _ZONE_KEY = "CASE WHEN regexp_full_match(trim(LocationID), '[+-]?[0-9]+') THEN TRY_CAST(trim(LocationID) AS INTEGER) END"
@@ -230,3 +278,23 @@ SELECT PULocationID, DOLocationID, count(*) AS trip_count,
   count(*) / sum(count(*)) OVER () AS total_share
 FROM yellow_trips GROUP BY PULocationID, DOLocationID
 """
+
+HOURLY_TRIPS_UNDER_WAY_SQL = f"""WITH t AS (SELECT DISTINCT tpep_pickup_datetime AS a, tpep_dropoff_datetime AS b, {", ".join(TRIP_KEY)} FROM yellow_trips WHERE tpep_dropoff_datetime > tpep_pickup_datetime),
+h AS (SELECT a, b, unnest(generate_series(date_trunc('hour', a), b - INTERVAL 1 MICROSECOND, INTERVAL 1 HOUR)) AS hour FROM t),
+e AS (SELECT hour, greatest(a, hour) AS moment, 1 AS n FROM h UNION ALL SELECT hour, b, -1 FROM h WHERE b < hour + INTERVAL 1 HOUR),
+s AS (SELECT hour, moment, SUM(n) AS n FROM e GROUP BY ALL),
+p AS (SELECT hour, SUM(n) OVER (PARTITION BY hour ORDER BY moment) AS open FROM s),
+d AS (SELECT hour, SUM(epoch_us(least(b, hour + INTERVAL 1 HOUR)) - epoch_us(greatest(a, hour))) / 3600000000 AS trip_hours FROM h GROUP BY hour)
+SELECT hour, CAST(MAX(open) AS BIGINT) AS peak_trips, ANY_VALUE(trip_hours) AS trip_hours FROM p JOIN d USING (hour) GROUP BY hour"""
+
+DAILY_ZONE_TREND_SQL = """WITH y AS (SELECT PULocationID AS zone, CAST(tpep_pickup_datetime AS DATE) AS trip_date, total_amount FROM yellow_trips
+  WHERE CAST(tpep_pickup_datetime AS DATE) BETWEEN DATE '2023-10-01' AND DATE '2024-03-31'),
+g AS (SELECT zone, CAST(unnest(generate_series(DATE '2023-10-01', DATE '2024-03-31', INTERVAL 1 DAY)) AS DATE) AS trip_date FROM (SELECT DISTINCT zone FROM y)),
+d AS (SELECT zone, trip_date, COUNT(total_amount) AS trip_count, CAST(coalesce(SUM(CAST(total_amount AS DECIMAL(38,10))), 0) AS DECIMAL(18,2)) AS revenue
+  FROM g LEFT JOIN y USING (zone, trip_date) GROUP BY ALL)
+SELECT *, CAST(SUM(revenue) OVER w AS DOUBLE) / COUNT(*) OVER w AS revenue_7d, revenue - lag(revenue, 7) OVER (PARTITION BY zone ORDER BY trip_date) AS week_change
+FROM d WINDOW w AS (PARTITION BY zone ORDER BY trip_date ROWS 6 PRECEDING)"""
+
+REPUBLISHED_MONTH_DIFF_SQL = f"""SELECT {", ".join(YELLOW_NAMES)}, COUNT(*) FILTER (WHERE source_file NOT LIKE '%v2%') AS copies_old,
+  COUNT(*) FILTER (WHERE source_file LIKE '%v2%') AS copies_new
+FROM yellow_trips WHERE source_file IN ('yellow_tripdata_2023-11.parquet', 'yellow_tripdata_2023-11_v2.parquet') GROUP BY ALL HAVING copies_old != copies_new"""

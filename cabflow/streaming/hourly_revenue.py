@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cabflow import catalog
 from cabflow.functions.time import ntz, time_bucket
-from cabflow.operators.aggregates import EXACT
+from cabflow.operators.aggregates import exact_sum
 from cabflow.sources.tables import read_table
 from cabflow.streaming.common import file_stream, run_available, table_glob
 
@@ -31,13 +31,13 @@ def hourly_totals(stream: DataFrame) -> DataFrame:
     trips = stream.where(F.col("tpep_pickup_datetime") >= ntz(SINCE))
     return trips.groupBy(
         time_bucket(F.col("tpep_pickup_datetime"), "hour").alias("hour"), F.col("PULocationID").alias("zone")
-    ).agg(F.sum(F.col("total_amount").cast(EXACT)).alias("amount"), F.count(F.lit(1)).alias("number_records"))
+    ).agg(exact_sum(F.col("total_amount")).alias("amount"), F.count(F.lit(1)).alias("number_records"))
 
 
 def _upsert_totals(spark: SparkSession, table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         updated = batch.select(
-            "hour", "zone", F.col("amount").cast("double").alias("amount"), "number_records",
+            "hour", "zone", "amount", "number_records",
             F.to_date("hour").alias("day"),
         )
         days = [r[0] for r in updated.select("day").distinct().collect()]

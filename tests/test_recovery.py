@@ -54,10 +54,22 @@ def test_a_csv_without_a_good_line_gives_an_empty_table(spark, scratch):
     assert loads.csv_to_parquet(spark, scratch).count() == 0
 
 
-def test_a_rerun_of_the_api_load_appends_again(spark, tiny):
+def test_the_api_load_requests_pages_and_a_rerun_appends_again(spark, tmp_path):
+    # made-up responses for the test, stored under the names of their requests
+    for page, body in enumerate(['[{"Fare_Amt": 2.5}, {"Rate_Code": "1", "Fare_Amt": 3}]', '[{"vendor_name": " V"}]', "[]"], 1):
+        (tmp_path / f"trips?page={page}&per_page=1000").write_text(body)
     target = catalog.run_database(spark, "api_twice")
-    once = api.rest_trips_load(spark, tiny, target).count()
-    assert api.rest_trips_load(spark, tiny, target).count() == 2 * once > 0
+    load = [spark, f"file://{tmp_path}/trips", target]
+    assert sorted((r.page, r.position, r.vendor_name, r.Rate_Code, r.Fare_Amt) for r in api.load_api_trips(*load).collect()) == [
+        (1, 0, None, None, 2.5), (1, 1, None, "1", 3.0), (2, 0, " V", None, None),
+    ]
+    assert api.load_api_trips(*load).count() == 6
+    (tmp_path / "trips?page=2&per_page=1000").rename(tmp_path / "elsewhere")
+    with pytest.raises(Exception, match="No such file"):
+        api.load_api_trips(*load)
+    assert spark.table(f"{target[0]}.trips").count() == 6
+    with pytest.raises(Exception, match="No such file"):
+        api.load_api_trips(*load, per_page=10)
 
 
 def test_every_question_gets_its_matches(spark):

@@ -14,6 +14,7 @@ from cabflow.streaming.dedupe import dedupe_stream
 from cabflow.streaming.green_lines import parse_green_stream
 from cabflow.streaming.hourly_revenue import maintain_hourly_revenue
 from cabflow.streaming.ingest import ingest_files
+from cabflow.streaming.late_revenue import maintain_corrections
 from cabflow.plans import loads
 from tests.conftest import rows_of
 
@@ -78,3 +79,33 @@ def test_ingest_restart_equals_monthly_merge(spark, tiny, scratch):
         _drop(yellow.where(F.col("source_file") == name), src, i)
     out = ingest_files(spark, f"{src}/*", yellow.schema, manifest, db, folder, f"{scratch}/ckpt")
     assert rows_of(out) == rows_of(loads.monthly_merge_load(spark, tiny))
+
+
+def test_late_and_corrected_trips(spark, scratch):
+    manifest = spark.createDataFrame(  # made-up files for the test: January's, February's, then January's again
+        [("jan", "yellow", dt.date(2024, 1, 1), dt.datetime(2024, 2, 1)), ("feb", "yellow", dt.date(2024, 2, 1), dt.datetime(2024, 3, 1)),
+         ("jan2", "yellow", dt.date(2024, 1, 1), dt.datetime(2024, 4, 1)), ("green", "green", dt.date(2024, 3, 1), dt.datetime(2024, 1, 1))],
+        "file_name string, service_type string, period date, published_at timestamp_ntz",
+    )
+
+    def trip(name, day, vendor, amount):
+        when = dt.datetime.fromisoformat(f"{day} 10:20:00")
+        return vendor, when, when, 7, 8, amount, name
+
+    files = {
+        "jan": [trip("jan", "2024-01-05", 1, 10.0), trip("jan", "2024-01-05", 1, 12.0), trip("jan", "2024-01-05", None, 5.0), trip("jan", "2024-02-01", 1, 3.0), trip("jan", "2019-01-01", 1, 9.0)],
+        "feb": [trip("feb", "2024-01-05", 2, 1.5), trip("feb", "2024-02-01", 1, 4.0), trip("feb", "2024-01-06", 1, 1.0), trip("feb", "2024-03-09", 1, 6.0)],
+        "jan2": [trip("jan2", "2024-01-05", 1, 11.0), trip("jan2", "2024-01-05", None, 5.0), trip("jan2", "2024-02-01", 1, 4.0)],
+        "unlisted": [trip("unlisted", "2024-01-06", 1, 2.25), trip("unlisted", "2024-02-01", 1, 4.0)],
+    }
+    schema = "VendorID int, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, PULocationID int, DOLocationID int, total_amount double, source_file string"
+    expected = [  # hour's day, late, corrected, first, current, change
+        ("01-05", 1, 1, "17.00", "17.50", "0.50"), ("01-06", 1, 0, "0.00", "2.25", "2.25"), ("03-09", 1, 0, "0.00", "6.00", "6.00"),
+    ]
+    for order in (["jan", "feb", "jan2", "unlisted"], ["unlisted", "jan2", "feb", "jan"], ["feb", "jan", "feb", "unlisted", "jan2"]):
+        db, folder = catalog.run_database(spark, "late_test")
+        for i, name in enumerate(order):  # each file arrives after a restart, one of them twice
+            _drop(spark.createDataFrame(files[name], schema), f"{folder}/in", i)
+            out = maintain_corrections(spark, f"{folder}/in/*", spark.createDataFrame([], schema).schema, manifest, db, folder, f"{folder}/ckpt")
+        got = [(f"{r.hour:%m-%d}", r.late_trips, r.corrected_trips, str(r.first_amount), str(r.current_amount), str(r.amount_change)) for r in out.orderBy("hour").collect()]
+        assert got == expected
