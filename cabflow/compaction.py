@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,10 +51,11 @@ def _rewrite(spark: SparkSession, table: str, part_col: str, needed: dict, n_row
     """Writes the partitions anew with as many files as needed, checks them, and moves the table to them."""
     folder = catalog.run_folder_of(catalog.table_location(spark, table), "_compact")
     kind = spark.table(table).schema[part_col].dataType.simpleString()
-    wanted = spark.createDataFrame(list(needed.items()), f"part {kind}, wanted bigint")
-    # A partition's rows are dealt over its files in turn; files that meet in one task become one.
+    before = [0, *accumulate(needed.values())]
+    wanted = spark.createDataFrame([(part, n, at) for (part, n), at in zip(needed.items(), before, strict=False)], f"part {kind}, wanted bigint, before bigint")
+    # A partition's rows are dealt over its files in turn, and a task writes one file.
     rows = spark.table(table).where(F.col(part_col).isin(list(needed))).join(F.broadcast(wanted), F.col(part_col) == F.col("part"))
-    dealt = rows.withColumn("_file", F.pmod(F.monotonically_increasing_id(), "wanted")).repartition(sum(needed.values()), part_col, "_file")
+    dealt = rows.repartitionById(before[-1], (F.col("before") + F.pmod(F.monotonically_increasing_id(), "wanted")).cast("int"))
     dealt.select(*spark.table(table).columns).write.partitionBy(part_col).parquet(folder)
     written = spark.read.schema(spark.table(table).schema).parquet(folder).groupBy(part_col).count().collect()
     if {r[0]: r[1] for r in written} != n_rows:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,20 +122,16 @@ def fhv_to_parquet(spark: SparkSession, tables_dir: str, out: str | None = None,
     """Rewrites each month's trips as ``files_per_month`` evenly sized Parquet files.
 
     Each monthly file goes to ``out/source_file=NAME`` (so reading ``out`` gives back
-    ``source_file``).  Months are written by concurrent jobs; each reads only its
-    month (the filter on ``source_file`` reaches the scan) and spreads rows round
-    robin over the files.
+    ``source_file``).  The trips are read once; a month's rows are dealt in turn over numbered
+    parts, and each part of a month becomes one file.
     """
     out = out or f"{run_folder(spark, 'fhv_to_parquet')}/fhv"
-    fhv = T.fhv(spark, tables_dir)
-    months = [r[0] for r in fhv.select("source_file").distinct().where(F.col("source_file").isNotNull()).collect()]
-
-    def write(name: str) -> None:
-        part = fhv.where(F.col("source_file") == F.lit(name)).select(*FHV_NAMES)
-        part.repartition(files_per_month).write.mode(mode).parquet(f"{out}/source_file={name}")
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        list(pool.map(write, months))
+    fhv = T.fhv(spark, tables_dir).where("source_file is not null")
+    months = [r[0] for r in fhv.select("source_file").distinct().collect()]
+    part = F.pmod(F.monotonically_increasing_id(), F.lit(files_per_month))
+    task = (F.array_position(F.lit(months), F.col("source_file")) - 1) * files_per_month + part
+    spread = fhv.repartitionById(max(1, len(months) * files_per_month), task.cast("int"))
+    spread.select(*FHV_NAMES, "source_file").write.mode(mode).partitionBy("source_file").parquet(out)
     return spark.read.option("basePath", out).parquet(out).select(*FHV_NAMES, F.col("source_file").cast("string"))
 
 

@@ -1,6 +1,7 @@
 """The layered trip pipeline: raw, staging and report tables with checks.
 
-* raw      - normalized trips of the monthly files, appended as they are fetched;
+* raw      - normalized trips of the monthly files, appended as they are fetched
+             (partitioned by pickup day);
 * lookup   - the payment-type seed, replaced on every load and checked;
 * staging  - raw trips of an interval with payment names, repeated trips removed;
              the interval is replaced in place (partitioned by pickup day);
@@ -18,7 +19,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow import catalog
@@ -29,7 +30,7 @@ from cabflow.operators.quality import Check, CheckFailed, assert_passed, check_p
 from cabflow.operators.rankings import first_per_group
 from cabflow.plans import trips as T
 from cabflow.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
-from cabflow.session import use_utc
+from cabflow.session import run_folder, use_utc
 from cabflow.sources.green_csv import green_trips
 from cabflow.sources.tables import read_table
 
@@ -84,6 +85,15 @@ def days_touched(start: dt.datetime, end: dt.datetime) -> list[dt.date]:
     return out
 
 
+def in_interval(trips: DataFrame, start, end) -> DataFrame:
+    """Trips with a pickup in ``[start, end)``; of a table by ``pickup_date``, only those days are read."""
+    start, end = _as_dt(start), _as_dt(end)
+    rows = trips.where((F.col("pickup_datetime") >= ntz(start)) & (F.col("pickup_datetime") < ntz(end)))
+    if "pickup_date" not in trips.columns:
+        return rows
+    return rows.where((F.col("pickup_date") >= F.lit(start.date())) & (F.col("pickup_date") <= F.lit(end.date())))
+
+
 def normalized_trips(spark: SparkSession, tables_dir: str, names: dict[str, list[str]],
                      with_file: bool = False) -> DataFrame:
     """The seven raw columns of the listed files of each service (repeats kept);
@@ -122,7 +132,7 @@ def stage_rows(raw: DataFrame, lookup: DataFrame, start=None, end=None) -> DataF
     ``taxi_type``, then smallest payment name, nulls last, so green wins over yellow.
     """
     if start is not None:
-        raw = raw.where((F.col("pickup_datetime") >= ntz(start)) & (F.col("pickup_datetime") < ntz(end)))
+        raw = in_interval(raw, start, end)
     named = join_payment_names(raw, lookup)
     one = first_per_group(named, TRIP_KEY, [F.asc_nulls_last("taxi_type"), F.asc_nulls_last("payment_type_name")])
     return one.select(*STAGED_NAMES)
@@ -131,7 +141,7 @@ def stage_rows(raw: DataFrame, lookup: DataFrame, start=None, end=None) -> DataF
 def report_rows(staged: DataFrame, start=None, end=None) -> DataFrame:
     """Daily trip count, fare total and mean per taxi type and payment name."""
     if start is not None:
-        staged = staged.where((F.col("pickup_datetime") >= ntz(start)) & (F.col("pickup_datetime") < ntz(end)))
+        staged = in_interval(staged, start, end)
     return staged.groupBy(
         calendar_date(F.col("pickup_datetime")).alias("trip_date"), "taxi_type",
         F.col("payment_type_name").alias("payment_type"),
@@ -154,10 +164,9 @@ def layer_checks(lookup: DataFrame, staged: DataFrame, report: DataFrame, raw: D
     report keeps unknown payment codes as a null ``payment_type`` group and staging
     keeps trips with a null fare, and both are valid rows.
     """
-    inside = (F.col("pickup_datetime") >= ntz(start)) & (F.col("pickup_datetime") < ntz(end))
-    s = staged.where(inside)
+    s = in_interval(staged, start, end)
     r = report.where((F.col("trip_date") >= F.lit(_as_dt(start).date())) & (F.col("trip_date") < F.lit(_as_dt(end))))
-    raw_check = raw.where(inside).agg(
+    raw_check = in_interval(raw, start, end).agg(
         F.when(F.count(F.lit(1)) > 0, 0).otherwise(1).cast("bigint").alias("violations")
     ).select(F.lit("raw_rows_in_interval").alias("check"), F.lit(None).cast("string").alias("column"), "violations",
              (F.col("violations") == 0).alias("passed"))
@@ -190,7 +199,7 @@ class Layers:
         use_utc(spark)
         db, folder = catalog.run_database(spark, name)
         self = cls(spark, tables_dir, db, folder)
-        catalog.create_table(spark, self.raw, RAW_TRIP_COLUMNS, f"{folder}/raw")
+        catalog.create_table(spark, self.raw, RAW_TRIP_COLUMNS + [("pickup_date", "date")], f"{folder}/raw", ["pickup_date"])
         catalog.create_table(spark, self.staging, STAGED_COLUMNS + [("pickup_date", "date")], f"{folder}/staging", ["pickup_date"])
         catalog.create_table(spark, self.report, REPORT_COLUMNS, f"{folder}/report", ["trip_date"])
         return self
@@ -219,26 +228,19 @@ class Layers:
     def ingest_raw(self, start, end, services=("yellow", "green")) -> DataFrame:
         """Appends the normalized rows of each service's monthly files in range.
 
-        Months run from the start's month to the end's, both included.  The batch is
-        parsed once and kept (memory, spilling to disk) while it is appended and its
-        rows are counted per file; files without rows are recorded in the
+        Months run from the start's month to the end's, both included.  The rows of each
+        file are counted as they are appended; files without rows are recorded in the
         ``skipped_files`` table, which is returned.
         """
         months = months_between(_as_dt(start).date(), _as_dt(end).date())
         names = {s: [file_name(s, m) for m in months] for s in services}
-        batch = normalized_trips(self.spark, self.tables_dir, names, with_file=True).persist()
-        try:
-            catalog.append_table(self.spark, batch.select(*RAW_NAMES), self.raw)
-            seen = batch.groupBy(F.col("_file").alias("file_name")).agg(F.count(F.lit(1)).alias("n"))
-            expected = self.spark.createDataFrame(
-                [(s, n) for s, ns in names.items() for n in ns], "service_type string, file_name string"
-            )
-            skipped = expected.join(seen, "file_name", "left_anti").select("service_type", "file_name")
-            skipped.write.mode("append").format("parquet").option("path", f"{self.folder}/skipped").saveAsTable(
-                self.skipped
-            )
-        finally:
-            batch.unpersist()
+        expected = [(s, n) for s, ns in names.items() for n in ns]
+        batch = normalized_trips(self.spark, self.tables_dir, names, with_file=True)
+        rows = Observation()
+        counted = batch.observe(rows, F.count("*").alias("all"), *[F.count_if(F.col("_file") == n).alias(n) for _, n in expected])
+        catalog.append_table(self.spark, counted.select(*RAW_NAMES, calendar_date(F.col("pickup_datetime")).alias("pickup_date")), self.raw)
+        skipped = self.spark.createDataFrame([e for e in expected if not rows.get[e[1]]], "service_type string, file_name string")
+        skipped.write.mode("append").format("parquet").option("path", f"{self.folder}/skipped").saveAsTable(self.skipped)
         return self.spark.table(self.skipped)
 
     # -- lookup --------------------------------------------------------------
@@ -264,12 +266,10 @@ class Layers:
         kept = current.where(~F.coalesce(inside, F.lit(False)))
         catalog.replace_partitions(self.spark, self.staging, "pickup_date", kept.unionByName(staged), days)
         if check:
-            s = self.spark.table(self.staging).where(inside)
-            assert_passed(check_report(s, [Check("not_null", "pickup_datetime")]))
-            raw_has = self.spark.table(self.raw).where(inside).limit(1).count() > 0
-            if not raw_has:
+            assert_passed(check_report(in_interval(self.spark.table(self.staging), start, end), [Check("not_null", "pickup_datetime")]))
+            if in_interval(self.spark.table(self.raw), start, end).isEmpty():
                 raise CheckFailed("raw_rows_in_interval: no raw rows in the interval")
-        return self.spark.table(self.staging).where(inside).select(*STAGED_NAMES)
+        return in_interval(self.spark.table(self.staging), start, end).select(*STAGED_NAMES)
 
     # -- report --------------------------------------------------------------
     def build_report(self, start, end, check: bool = True) -> DataFrame:
@@ -324,7 +324,7 @@ def raw_trips_ingest(spark: SparkSession, tables_dir: str, start="2023-10-01", e
     """Appends the range's yellow and green months to a new raw table and returns it."""
     layers = Layers.create(spark, tables_dir, "raw_trips_ingest")
     layers.ingest_raw(start, end, services)
-    return spark.table(layers.raw)
+    return spark.table(layers.raw).select(*RAW_NAMES)
 
 
 def payment_seed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -357,16 +357,19 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_check_report(spark: SparkSession, tables_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Checks of all layers for an interval, evaluated over the layer definitions
-    without writing the staging or report tables."""
+    """Checks of all layers for an interval, over trips staged once beside the staging and report tables.
+
+    Staging keeps a row of every trip, so it has rows in the interval exactly if raw has.
+    """
     use_utc(spark)
     start, end = _as_dt(start), _as_dt(end)
     months = months_between(dt.date(2023, 10, 1), dt.date(2024, 3, 1))
     raw = normalized_trips(spark, tables_dir, {s: [file_name(s, m) for m in months] for s in ("yellow", "green")})
     lookup = T.payment_types(spark, tables_dir)
-    staged = stage_rows(raw, lookup, start, end)
-    report = report_rows(staged, start, end)
-    return layer_checks(lookup, staged, report, raw, start, end)
+    at = run_folder(spark, "quality_check_report")
+    stage_rows(raw, lookup, start, end).write.parquet(at)
+    staged = spark.read.parquet(at)
+    return layer_checks(lookup, staged, report_rows(staged), staged, start, end)
 
 
 def current_trips_view(spark: SparkSession, tables_dir: str) -> DataFrame:
