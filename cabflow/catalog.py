@@ -173,6 +173,14 @@ def replace_partitions(spark: SparkSession, table: str, part_col: str, new_rows:
     return sorted(present)
 
 
+def add_partitions(spark: SparkSession, table: str, part_col: str, folders: dict) -> None:
+    """Adds partitions whose files are already written: ``folders`` maps each value to its folder."""
+    new = [f"PARTITION ({_partition_spec(part_col, value)}) LOCATION {_literal(folder)}" for value, folder in folders.items()]
+    if new:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+    spark.catalog.refreshTable(table)
+
+
 def move_partitions(spark: SparkSession, table: str, part_col: str, folder: str, parts: list) -> None:
     """Points existing partitions to their folders under ``folder``, one after the other."""
     existing = {_text(p) for p in parts}

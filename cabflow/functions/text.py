@@ -39,8 +39,3 @@ def id_as_int(col: Column) -> Column:
 def strip_gz(col: Column) -> Column:
     """File name without a trailing ``.gz``."""
     return F.regexp_replace(col, r"\.gz$", "")
-
-
-def flag_when(cond: Column) -> Column:
-    """1 when the condition holds, else 0."""
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))

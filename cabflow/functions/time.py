@@ -35,11 +35,6 @@ def calendar_date(ts: Column) -> Column:
     return F.to_date(ts)
 
 
-def month_start(ts: Column) -> Column:
-    """First instant of the month, as ``timestamp_ntz``."""
-    return time_bucket(ts, "month")
-
-
 def month_range(start: Column, end: Column) -> Column:
     """Every month start from the start's month to the end's, both included.
 

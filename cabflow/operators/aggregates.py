@@ -90,10 +90,6 @@ def keyed_reduce(trips: DataFrame, ts: str, since=None) -> DataFrame:
     )
 
 
-def count_by(df: DataFrame, keys: Iterable, name: str = "count") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def row_count(df: DataFrame, name: str = "n_rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 

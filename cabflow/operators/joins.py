@@ -56,8 +56,3 @@ def join_payment_names(trips: DataFrame, lookup: DataFrame, code: str = "payment
         lookup.select(F.col("payment_type_id").alias("_pid"), "payment_type_name")
     )
     return trips.join(names, trips[code] == names["_pid"], "left").drop("_pid")
-
-
-def anti_join_new(batch: DataFrame, target: DataFrame, key: str) -> DataFrame:
-    """Batch rows whose key is absent from the target (the not-matched branch of a merge)."""
-    return batch.join(target.select(key).distinct(), key, "left_anti")

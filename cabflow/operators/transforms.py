@@ -1,72 +1,13 @@
-"""Projections, renames, normalization and unions of trip tables."""
+"""Unions of trip tables."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, keep: Iterable[str] | None = None, drop: Iterable[str] = ()) -> DataFrame:
-    """Keeps (in the given order) or drops named columns."""
-    if keep is not None:
-        df = df.select(*keep)
-    return df.drop(*drop)
-
-
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Renames the columns of ``mapping`` that exist."""
-    present = {k: v for k, v in mapping.items() if k in df.columns}
-    return df.withColumnsRenamed(present) if present else df
-
-
-def prefix_columns(df: DataFrame, prefix: str, columns: Iterable[str]) -> DataFrame:
-    return df.withColumnsRenamed({c: f"{prefix}{c}" for c in columns})
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    return df.withColumns(dict(exprs))
-
-
-def project_present(df: DataFrame, wanted: Iterable[str]) -> DataFrame:
-    """Keeps the wanted columns that exist, in the wanted order."""
-    return df.select(*[c for c in wanted if c in df.columns])
-
-
-def common_columns(a: DataFrame, b: DataFrame) -> list[str]:
-    """Columns present in both tables, in the first table's order."""
-    other = set(b.columns)
-    return [c for c in a.columns if c in other]
-
-
-def project_common(a: DataFrame, b: DataFrame) -> tuple[DataFrame, DataFrame]:
-    cols = common_columns(a, b)
-    return a.select(*cols), b.select(*cols)
-
-
-def normalize_trip_times(df: DataFrame) -> DataFrame:
-    """Renames ``tpep_`` (or else ``lpep_``) pickup and dropoff times to common names."""
-    for prefix in ("tpep_", "lpep_"):
-        if f"{prefix}pickup_datetime" in df.columns:
-            return df.withColumnsRenamed(
-                {
-                    f"{prefix}pickup_datetime": "pickup_datetime",
-                    f"{prefix}dropoff_datetime": "dropoff_datetime",
-                }
-            )
-    return df
-
-
-def normalize_trips(df: DataFrame, service: str) -> DataFrame:
-    """Common names for times and locations plus a ``taxi_type`` tag."""
-    df = normalize_trip_times(df)
-    df = rename_columns(
-        df, {"PULocationID": "pickup_location_id", "DOLocationID": "dropoff_location_id"}
-    )
-    return df.withColumn("taxi_type", F.lit(service))
-
-
 def union_services(frames: Mapping[str, DataFrame], tag: str = "service_type") -> DataFrame:
     """Stacks tables on their shared columns (first table's order), tagging each row.
 
@@ -102,30 +43,3 @@ def union_drifting(frames: Iterable[DataFrame], schema=None) -> DataFrame:
             )
         out = df if out is None else out.unionByName(df, allowMissingColumns=True)
     return out
-
-
-def filter_interval(df: DataFrame, ts: str, start, end) -> DataFrame:
-    """Keeps ``start <= ts < end`` (bounds may be literals or columns)."""
-    return df.where((F.col(ts) >= _bound(start)) & (F.col(ts) < _bound(end)))
-
-
-def filter_since(df: DataFrame, ts: str, start) -> DataFrame:
-    return df.where(F.col(ts) >= _bound(start))
-
-
-def filter_equals(df: DataFrame, conditions: Mapping[str, object]) -> DataFrame:
-    cond = F.lit(True)
-    for k, v in conditions.items():
-        cond = cond & (F.col(k) == F.lit(v))
-    return df.where(cond)
-
-
-def _bound(value):
-    """Literal bound; datetimes become zone-free so the comparison reaches the scan."""
-    import datetime as _dt
-
-    from cabflow.functions.time import ntz
-
-    if isinstance(value, (_dt.datetime, _dt.date)):
-        return ntz(value)
-    return F.lit(value)

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cabflow import catalog
@@ -15,7 +15,7 @@ from cabflow.operators.transforms import union_drifting
 from cabflow.sources.tables import parquet_scan
 
 #: Spark's conditions for files that are damaged, empty or missing; any other error fails the run.
-UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND")
+UNREADABLE = ("CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND", "FAILED_READ_FILE")
 
 
 def stack_files(spark: SparkSession, files: Mapping[str, str], wanted: StructType) -> DataFrame:
@@ -23,25 +23,36 @@ def stack_files(spark: SparkSession, files: Mapping[str, str], wanted: StructTyp
 
     ``files`` maps each file's name, which its rows carry as ``source_file``, to its path.
     Columns match by name in any case and order and take the wanted types; one that a
-    file lacks is null there, and one that no file has is left out.  A file whose schema
-    cannot be read is listed with the reason in the table ``unreadable_files`` beside it.
-    Without any readable file the result is empty and has all wanted columns.
+    file lacks is null there, and one that no file has is left out.
+
+    Each file, or folder of part files, is written by a job of its own, so one with damaged
+    data anywhere adds nothing, and the others are unharmed.  It is listed with the reason
+    in the table ``unreadable_files`` beside the trips.  Without any readable file the
+    result is empty and has all wanted columns.
     """
     db, folder = catalog.run_database(spark, "stack_files")
-    readable, unreadable = {}, []
-    for name, path in files.items():
+
+    def load(numbered: tuple[int, tuple[str, str]]) -> tuple[str, str | None, set[str]]:
+        number, (name, path) = numbered
         try:
-            readable[name] = parquet_scan(spark, path)
+            rows = parquet_scan(spark, path)
+            present = {c.lower() for c in rows.columns}
+            mine = StructType([f for f in wanted.fields if f.name.lower() in present] or wanted.fields[:1])
+            union_drifting([rows], mine).write.parquet(f"{folder}/trips/{number}")
         except (PySparkException, Py4JJavaError) as error:
-            reasons = [r for r in UNREADABLE if r in str(error)]
-            if not reasons:
+            reason = next((r for r in UNREADABLE if r in str(error)), None)
+            if reason is None:
                 raise
-            unreadable.append((name, reasons[0]))
-    present = {c.lower() for df in readable.values() for c in df.columns}
-    kept = StructType([f for f in wanted.fields if f.name.lower() in present or not readable])
-    tagged = StructType([*kept.fields]).add("source_file", "string")
-    frames = [df.drop("source_file").withColumn("source_file", F.lit(name)) for name, df in readable.items()]
-    stacked = union_drifting(frames or [spark.createDataFrame([], tagged)], tagged)
-    report = spark.createDataFrame(unreadable, "file_name string, reason string")
+            return name, reason, set()
+        return name, None, present
+
+    with ThreadPoolExecutor(8) as pool:
+        loaded = list(pool.map(load, enumerate(files.items())))
+    present = set().union(*[columns for *_, columns in loaded])
+    kept = [f for f in wanted.fields if f.name.lower() in present or not present]
+    columns = [(f.name, f.dataType.simpleString()) for f in kept]
+    trips = catalog.create_table(spark, f"{db}.trips", [*columns, ("source_file", "string")], f"{folder}/trips", ["source_file"])
+    catalog.add_partitions(spark, trips, "source_file", {name: f"{folder}/trips/{i}" for i, (name, reason, _) in enumerate(loaded) if reason is None})
+    report = spark.createDataFrame([(name, reason) for name, reason, _ in loaded if reason], "file_name string, reason string")
     catalog.replace_table(report, f"{db}.unreadable_files", f"{folder}/unreadable_files")
-    return spark.table(catalog.replace_table(stacked, f"{db}.trips", f"{folder}/trips"))
+    return spark.table(trips)

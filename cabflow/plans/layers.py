@@ -236,10 +236,13 @@ class Layers:
         names = {s: [file_name(s, m) for m in months] for s in services}
         expected = [(s, n) for s, ns in names.items() for n in ns]
         batch = normalized_trips(self.spark, self.tables_dir, names, with_file=True)
-        rows = Observation()
-        counted = batch.observe(rows, F.count("*").alias("all"), *[F.count_if(F.col("_file") == n).alias(n) for _, n in expected])
-        catalog.append_table(self.spark, counted.select(*RAW_NAMES, calendar_date(F.col("pickup_datetime")).alias("pickup_date")), self.raw)
-        skipped = self.spark.createDataFrame([e for e in expected if not rows.get[e[1]]], "service_type string, file_name string")
+        found = {}
+        if not batch.isEmpty():  # a write without rows observes nothing
+            rows = Observation()
+            counted = batch.observe(rows, F.count("*").alias("all"), *[F.count_if(F.col("_file") == n).alias(n) for _, n in expected])
+            catalog.append_table(self.spark, counted.select(*RAW_NAMES, calendar_date(F.col("pickup_datetime")).alias("pickup_date")), self.raw)
+            found = rows.get
+        skipped = self.spark.createDataFrame([e for e in expected if not found.get(e[1])], "service_type string, file_name string")
         skipped.write.mode("append").format("parquet").option("path", f"{self.folder}/skipped").saveAsTable(self.skipped)
         return self.spark.table(self.skipped)
 

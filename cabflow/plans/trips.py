@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabflow.session import use_utc
 from cabflow.sources.green_csv import green_trips
@@ -36,10 +35,3 @@ def payment_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "monthly_files")
-
-
-def with_service(df: DataFrame, service: str, pickup: str, dropoff: str) -> DataFrame:
-    """Common time names plus a ``service_type`` tag."""
-    return df.withColumnsRenamed({pickup: "pickup_datetime", dropoff: "dropoff_datetime"}).withColumn(
-        "service_type", F.lit(service)
-    )

@@ -92,13 +92,6 @@ def struct(columns) -> T.StructType:
     return T.StructType([T.StructField(n, _SPARK_TYPES[t], True) for n, t in columns])
 
 
-def ddl(columns) -> str:
-    """A DDL column list, e.g. for CREATE TABLE."""
-    names = {"timestamp": "timestamp_ntz"}
-    return ", ".join(f"`{n}` {names.get(t, t)}" for n, t in columns)
-
-
-GREEN_SCHEMA = struct(GREEN_COLUMNS)
 YELLOW_SCHEMA = struct(YELLOW_COLUMNS)
 FHV_SCHEMA = struct(FHV_COLUMNS)
 RAW_TRIP_SCHEMA = struct(RAW_TRIP_COLUMNS)

@@ -201,9 +201,6 @@ GREEN_TRIPS_SQL = f"""SELECT file_name, line_no, {", ".join(GREEN_NAMES)}, year,
 FROM ({_duckdb_classified_sql(False)}) WHERE NOT is_header AND NOT is_skip AND ok"""
 
 # DuckDB SQL for the malformed green lines (same rules as ``green_malformed``).
-GREEN_MALFORMED_SQL = f"""SELECT file_name, line_no, line
-FROM ({_duckdb_classified_sql(False)}) WHERE NOT is_header AND NOT is_skip AND NOT ok"""
-
 # DuckDB SQL for the strict per-file load report (same rules as ``strict_file_report``).
 GREEN_STRICT_REPORT_SQL = f"""SELECT file_name,
   COUNT(*) FILTER (WHERE NOT is_header) AS data_lines,

@@ -10,7 +10,6 @@ RocksDB state store is used unless the session chose another one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabflow.functions.fingerprint import yellow_fingerprint
 from cabflow.plans.loads import YELLOW_FINGERPRINT_SQL

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from pyspark.sql import functions as F
+
 from cabflow.plans import drifting, sql_reports
 from cabflow.sources.csv_files import read_csv
 
@@ -36,6 +40,13 @@ def test_files_with_changed_columns_stack(spark, scratch):
     assert sorted(map(tuple, trips.collect())) == [(1, 2.5, None, "old"), (7, None, "Y", "new")]
     report = spark.table(trips_database(spark) + ".unreadable_files")
     assert sorted(map(tuple, report.collect())) == [("absent", "PATH_NOT_FOUND"), ("bad", "CANNOT_READ_FILE_FOOTER")]
+    part = next(p for p in glob.glob(f"{scratch.removeprefix('file:')}/old/part-*.parquet"))
+    spark.range(3).selectExpr("id AS zone").write.parquet(f"{scratch}/half")
+    with open(f"{scratch.removeprefix('file:')}/half/part-99999.parquet", "wb") as damaged:  # whole but for its data
+        data = open(part, "rb").read()
+        damaged.write(data[:4] + b"x" * 60 + data[64:])
+    trips = drifting.stack_files(spark, {"half": f"{scratch}/half", "new": f"{scratch}/new"}, wanted)
+    assert [(r.zone, r.flag, r.source_file) for r in trips.select(F.col("Zone").alias("zone"), "flag", "source_file").collect()] == [(7, "Y", "new")]
     none = drifting.stack_files(spark, {"bad": f"{scratch}/bad"}, wanted)
     assert none.count() == 0 and none.columns == [*wanted.names, "source_file"]
 

@@ -6,6 +6,7 @@ import datetime as dt
 import glob
 import math
 import os
+import re
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabflow.operators.retrieval import chunk_texts, top_k_similar
 from cabflow.plans import approx, forhire, loads, model, revenue, yellow
-from cabflow.plans.layers import Layers
+from cabflow.plans.layers import Layers, in_interval
 from cabflow.sources.tables import read_table
 from tests.conftest import rows_of
 
@@ -135,6 +136,15 @@ def test_fhv_rewrite_has_24_files_per_month_and_refuses_existing(spark, tiny, sc
         forhire.fhv_to_parquet(spark, tiny, out)
 
 
+def test_an_interval_reads_only_its_own_days(spark, tiny):
+    runs = Layers.create(spark, tiny, "pruned")
+    runs.ingest_raw("2024-01-01", "2024-01-31")
+    runs.load_lookup()
+    for table in (runs.raw, runs.staging):
+        plan = _plan(in_interval(spark.table(table), "2024-01-10", "2024-01-12"))
+        assert re.search(r"PartitionFilters: \[isnotnull\(pickup_date#\d+\), \(pickup_date#\d+ >= 2024-01-10\), \(pickup_date#\d+ <= 2024-01-12\)", plan)
+
+
 def test_plans_push_filters_broadcast_lookups_and_stay_native(spark, tiny):
     day = yellow.trips_on_day(spark, tiny)
     assert "PushedFilters: [IsNotNull(tpep_pickup_datetime), GreaterThanOrEqual(tpep_pickup_datetime" in _plan(day)
