@@ -24,7 +24,6 @@ from cabflow.sources.tables import read_table
 
 #: Letters A-Z become small, all other ASCII characters but a-z become spaces; other bytes stay.
 WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-BILLION = 1_000_000_000
 HELD_COUNTS = 500_000
 HELD_CELLS = 4_000_000
 
