@@ -16,6 +16,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,6 +77,12 @@ class WordTokenizer:
             self.known[w] = ids[cuts[i] : cuts[i + 1]].tobytes()
 
 
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for each Python worker, whose tasks share the words that it has learned."""
+    return WordTokenizer(path)
+
+
 def balance(sizes: list[int], windows: int) -> tuple[np.ndarray, int]:
     """The window of each size and the fullest window's sum, by multiway differencing."""
     if windows == 1:
@@ -128,7 +135,7 @@ def pack_documents(
     spare = capacity * group_windows // 500  # room that lets the first dealing succeed
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(tokenizer_path)
+        words = word_tokenizer(tokenizer_path)
         end = np.array([eos_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []

@@ -221,16 +221,52 @@ def test_language_model_equals_a_plain_computation(spark, texts):
             for a, b in itertools.pairwise(t):
                 score += math.log(two[a, b] / one[a])
             expected[i] = (len(t), round(score, 6))
-    got = language_model.score_documents(docs_of(spark, texts)).collect()
+    docs = docs_of(spark, texts)
+    for frequent in (1e-5, 0.002, 0.9):  # all, some and none of the n-grams are scored where they are read
+        got = language_model.score_documents(docs.repartition(3), frequent).collect()
+        assert {r.doc_id: (r.n_words, round(r.log_score, 6)) for r in got} == expected
+    got = language_model.score_against(docs, language_model.count_ngrams(docs)).collect()
     assert {r.doc_id: (r.n_words, round(r.log_score, 6)) for r in got} == expected
 
 
+def test_unseen_pairs_back_off_to_words(spark, texts):
+    corpus, others = [words_of(t) for t in texts[:40]], texts[40:] + ["entirely new words", texts[10] + " new", ""]
+    one, two = Counter(w for t in corpus for w in t), Counter(p for t in corpus for p in itertools.pairwise(t))
+    total, expected, seen = sum(one.values()), {}, Counter()
+    for i, t in enumerate(map(words_of, others)):
+        score = 0.0
+        for a, b in zip([None, *t], t):
+            kind = "first" if a is None and one[b] else "pair" if two[a, b] else "word" if one[b] else "new"
+            seen[kind] += 1
+            score += math.log({"first": one[b] / total, "pair": two[a, b] / (one[a] or 1), "word": 0.4 * one[b] / total, "new": 0.4 / total}[kind] or 1)
+        if t:
+            expected[i] = (len(t), round(score, 6))
+    assert min(seen[k] for k in ("first", "pair", "word", "new")) > 0
+    got = language_model.score_against(docs_of(spark, others), language_model.count_ngrams(docs_of(spark, texts[:40]))).collect()
+    assert {r.doc_id: (r.n_words, round(r.log_score, 6)) for r in got} == expected
+
+
+def test_frequent_ngrams_are_found_in_any_windows(spark):
+    rng = np.random.default_rng(2)
+    words = [f"w{int(i)}" for i in np.minimum(rng.zipf(1.3, 20_000), 5_000)]
+    table = pa.RecordBatch.from_arrays([pa.array([" ".join(words[i : i + 100]) for i in range(0, 20_000, 100)])], names=["text"])
+    share, exact = 0.002, {}
+    for batch in language_model._count([table]):
+        for gram, n in zip(*(c.to_pylist() for c in batch.columns)):
+            exact[gram] = exact.get(gram, 0) + n
+    for window in (500, 7_000, 10**9):
+        (found,) = language_model._often(share, window)([table.slice(i, 5) for i in range(0, 200, 5)])
+        near = dict(zip(*(c.to_pylist() for c in found.columns)))
+        assert all(near.get(g, 0) >= n - 20_000 * share / 2 and near.get(g, 0) <= n + 1 for g, n in exact.items() if n >= 20_000 * share)
+        assert len(near) < 2 / share * 10
+
+
 def test_words_that_share_half_their_hash_are_counted_apart(monkeypatch):
     alike = np.array([(7 << 32) + 1, (7 << 32) + 2, (7 << 32) + 1], np.uint64)
     monkeypatch.setattr(language_model, "words_by_text", lambda texts: (alike, np.array([0, 3])))
     batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array(["a b a"])], names=["doc_id", "text"])
-    (rows,) = language_model._explode([batch])
-    assert sorted(rows.column("times").to_pylist()) == [1, 1, 1, 2, 3]  # b, two pairs, a, all words
+    (rows,) = language_model._explode(np.array([0], np.uint64), np.zeros(1))([batch])
+    assert sorted(rows.column("times").to_pylist()) == [-1, 0, 1, 1, 1, 2]  # the document's words and score, b, two pairs, a
 
 
 def test_languages_of_documents_kept_out_of_training(spark, small):
