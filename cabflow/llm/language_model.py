@@ -11,8 +11,8 @@ sum of logarithms of counts: those of the pairs, less those of the words that pr
 that of the first word, less that of the corpus.  There one exchange by n-gram gives both
 the counts and the scores, and n-grams that occur once add nothing.
 
-N-grams that make up a hundred-thousandth of the corpus or more would fill single tasks.  There can
-be no more than a hundred thousand such words and as many pairs; they are found and counted
+Frequent n-grams would fill single tasks, and make up many rows.  Those that are a millionth of
+the corpus or more, no more than a million words and as many pairs, are found and counted
 first, and scored where the documents are read.
 """
 
@@ -76,7 +76,7 @@ def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(_count, COUNTS).groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _often(share: float, window: int = 4_000_000) -> Callable[[Batches], Batches]:
+def _often(share: float, window: int = 2_000_000) -> Callable[[Batches], Batches]:
     """A task's n-grams of at least ``share``, with counts that lack no more than half of that share.
 
     After each window the counts fall by half the share of its words, and those used up are
@@ -177,7 +177,7 @@ def _with_perplexity(scored: DataFrame) -> DataFrame:
     return scored.withColumn("perplexity", F.exp(-F.col("log_score") / F.col("n_words")))
 
 
-def score_documents(docs: DataFrame, frequent: float = 1e-5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, frequent: float = 1e-6, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document id with words: their number, the sum of their log scores, and the perplexity.
 
     The counts are those of the documents themselves.  Words are runs without ASCII white

@@ -222,7 +222,7 @@ def test_language_model_equals_a_plain_computation(spark, texts):
                 score += math.log(two[a, b] / one[a])
             expected[i] = (len(t), round(score, 6))
     docs = docs_of(spark, texts)
-    for frequent in (1e-5, 0.002, 0.9):  # all, some and none of the n-grams are scored where they are read
+    for frequent in (1e-6, 0.002, 0.9):  # all, some and none of the n-grams are scored where they are read
         got = language_model.score_documents(docs.repartition(3), frequent).collect()
         assert {r.doc_id: (r.n_words, round(r.log_score, 6)) for r in got} == expected
     got = language_model.score_against(docs, language_model.count_ngrams(docs)).collect()
