@@ -76,7 +76,7 @@ def count_ngrams(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(_count, COUNTS).groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _often(share: float, window: int = 2_000_000) -> Callable[[Batches], Batches]:
+def _often(share: float, window: int = 5_000_000) -> Callable[[Batches], Batches]:
     """A task's n-grams of at least ``share``, with counts that lack no more than half of that share.
 
     After each window the counts fall by half the share of its words, and those used up are
@@ -88,10 +88,14 @@ def _often(share: float, window: int = 2_000_000) -> Callable[[Batches], Batches
         held, seen = [], 0
 
         def settle() -> tuple[np.ndarray, np.ndarray]:
-            new, times = np.unique(np.concatenate(held), return_counts=True)
-            grams, place = np.unique(np.concatenate([known, new]), return_inverse=True)
-            left = np.bincount(place, np.concatenate([counts, times])) - seen * share / 2
-            return grams[left > 0], left[left > 0]
+            kept = []
+            for part in range(16):  # by the first bits of the hash, as sorting all at once takes much memory
+                mine = known >> np.uint64(60) == part
+                new, times = np.unique(np.concatenate([h[h >> np.uint64(60) == part] for h in held]), return_counts=True)
+                grams, place = np.unique(np.concatenate([known[mine], new]), return_inverse=True)
+                left = np.bincount(place, np.concatenate([counts[mine], times]), len(grams)) - seen * share / 2
+                kept.append((grams[left > 0], left[left > 0]))
+            return np.concatenate([g for g, _ in kept]), np.concatenate([n for _, n in kept])
 
         for _, words, at in _texts(batches, 0):
             held.append(_grams(words, at))
