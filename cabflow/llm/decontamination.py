@@ -23,9 +23,8 @@ from cabflow.sources.tables import read_table
 
 #: Lengths of q-grams; a passage takes the first that leaves it a bound of a quarter of its letters.
 Q = (12, 8, 4, 2)
-LEAST_LETTERS = 24
 FOUND = "doc_id long, item_id long, start long, end long, edits long"
-_KEPT = np.fromiter((chr(c).isalnum() for c in range(1 << 16)), bool, 1 << 16)
+_KEPT = np.fromiter((chr(c).isalnum() for c in range(0x110000)), bool, 0x110000)
 _POWERS = [np.uint64(pow(0x9E3779B97F4A7C15, n, 1 << 64)) for n in (1, 2, 4)]
 _SLOTS = 20
 
@@ -37,10 +36,15 @@ def letters(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     if len(lower) != len(text):  # a few letters grow in lower case; leave those as they are
         lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
     codes = np.frombuffer(lower.encode("utf-32-le", "replace"), np.uint32)
-    kept = _KEPT[np.minimum(codes, 0xFFFF)] | (codes > 0xFFFF) if codes.max(initial=0) > 0xFFFF else _KEPT[codes]
+    kept = _KEPT[codes]
     return codes[kept].astype(np.uint64), kept
 
 
+def utf8_bytes(codes: np.ndarray) -> int:
+    """The length in UTF-8, by which a letter of Chinese or Japanese tells three times as much as one of English."""
+    return int(len(codes) + sum((codes > most).sum() for most in (0x7F, 0x7FF, 0xFFFF)))
+
+
 def grams(codes: np.ndarray, q: int) -> np.ndarray:
     """A 64-bit hash of the q-gram at each position."""
     if len(codes) < q:
@@ -153,15 +157,16 @@ def align(passage: np.ndarray, text: np.ndarray, k: int) -> tuple[int, int, int]
 
 
 def find_passages(
-    docs: DataFrame, items: DataFrame, edit_share: float = 0.05, block_chars: int = 4_000_000,
+    docs: DataFrame, items: DataFrame, edit_share: float = 0.05, block_chars: int = 4_000_000, least_bytes: int = 24,
     id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
     """One row per document and passage found in it: the best place in code points and its edits.
 
     A passage matches with at most ``edit_share`` of its letters and digits edited.
-    Those of fewer than 24 letters and digits, empty and null ones are too short to tell
-    and match nothing; so do null and empty documents.  Repeated documents repeat
-    their findings; repeated passages are each reported.  The passages are a stated
+    Those whose letters and digits take fewer than ``least_bytes`` in UTF-8 occur by chance
+    and match nothing; nor do null and empty passages and documents.  Repeated documents repeat
+    their findings; repeated passages are each reported.  Other columns are ignored; no
+    documents or no passages give no rows.  The passages are a stated
     query set: they reach the tasks in blocks of at most ``block_chars`` characters
     (or one longer passage), and each block meets all documents where these are read.
     """
@@ -169,7 +174,7 @@ def find_passages(
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     found, block, size = [], [], 0
     for row in kept.toLocalIterator():
-        if len(letters(row.body)[0]) < LEAST_LETTERS:
+        if utf8_bytes(letters(row.body)[0]) < max(1, least_bytes):
             continue
         if block and size + len(row.body) > block_chars:
             found.append(_search(source, block, edit_share))

@@ -89,8 +89,8 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shares = [n / max(1, n.sum()) for _, n in found]
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array([s.astype(np.int32) for s, _ in found], pa.list_(pa.int32())),
-                 pa.array([s.astype(np.float32) for s in shares], pa.list_(pa.float32()))],
-                names=["label", "slots", "shares"],
+                 pa.array([s.astype(np.float32) for s in shares], pa.list_(pa.float32())), part.column(2), part.column(3)],
+                names=["label", "slots", "shares", "draw", "tie"],
             )
 
 
@@ -106,16 +106,17 @@ def train(
     """
     known = labelled.select(F.col(label_col).cast("string").alias("label"), F.col(text_col).alias("text"), F.col(id_col).alias("id")).where(
         "label is not null and text is not null"
-    )
+    ).withColumn("draw", F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20))
     sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((SLOTS + 1, 0), np.float32), np.zeros(0), 1.0)
     quota = most_docs / len(sizes)
     share = F.create_map(*[F.lit(x) for label, n in sizes.items() for x in (label, min(1.0, quota / n))])
-    draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20)
-    rows = known.where(draw < share[F.col("label")]).select("label", "text").mapInArrow(
-        _features, "label string, slots array<int>, shares array<float>"
-    ).limit(most_docs).toArrow()
+    drawn = known.where(F.col("draw") < share[F.col("label")]).select("label", "text", "draw", F.xxhash64("text").alias("tie"))
+    # In an order of their own, so that the model does not depend on how the table is split.
+    rows = drawn.mapInArrow(
+        _features, "label string, slots array<int>, shares array<float>, draw double, tie long"
+    ).orderBy("draw", "tie", "label").limit(most_docs).toArrow()
     labels = sorted(sizes)
     target = np.searchsorted(labels, rows.column("label").to_pylist())
     docs = [
@@ -130,7 +131,11 @@ def train(
     weights, bias = _follow_leader([(*docs[i], target[i]) for i in fit] * epochs, idf * scale, len(labels), rate, l1, l2)
     weights *= (idf * scale)[:, None]
     logits = np.array([docs[i][1] @ weights[docs[i][0]] + bias for i in held]).reshape(-1, len(labels))
-    loss = lambda t: -np.log(_softmax(logits / t)[np.arange(len(held)), target[held]] + 1e-12).mean()
+    # As if one more document had been taken for another language: a few hundred right answers do not make certainty.
+    wrong = 1 / (len(held) + 2)
+    likely = np.full(logits.shape, wrong / max(1, len(labels) - 1))
+    likely[np.arange(len(held)), target[held]] = 1 - wrong
+    loss = lambda t: -(likely * np.log(_softmax(logits / t) + 1e-12)).sum(1).mean()
     temperature = min(np.geomspace(0.05, 20, 100), key=loss) if held else 1.0
     return LanguageModel(labels, weights.astype(np.float32), bias, float(temperature))
 

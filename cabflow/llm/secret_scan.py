@@ -30,7 +30,9 @@ CONTEXT = re.compile(
     r"passw|passphrase|secret|token|credential|private[ _-]?key|api[ _-]?key|bearer|authorization", re.IGNORECASE | re.ASCII
 )
 CONTEXT_WORDS = ("pass", "secret", "token", "credential", "key", "bearer", "authorization")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+#: Shorter strings take about as many bytes when they are words as when they are random.
+LEAST = 12
+CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{LEAST},}}")
 
 #: Code and identifiers that surround configuration values; text like it costs few bytes.
 CODE_DICTIONARY = b"""
@@ -91,11 +93,15 @@ def novel_spans(text: str, novelty: Novelty, least: float = 0.75, reach: int = 4
     lower = text.lower()
     if not any(w in lower for w in CONTEXT_WORDS):
         return []
-    spans = set()
+    # Of a string that itself holds sensitive words, what follows the first and the last of them is measured.
+    first, last, end = {}, {}, 0
     for word in CONTEXT.finditer(text):
-        for m in CANDIDATE.finditer(text, word.end(), min(len(text), word.end() + reach + 16)):
-            value = CANDIDATE.match(text, m.start())[0]  # whole, also beyond the reach
-            spans.add((m.start(), 3, m.start() + len(value)))
+        for m in CANDIDATE.finditer(text, word.end(), min(len(text), word.end() + reach + LEAST)):
+            if m.start() >= end:
+                end = CANDIDATE.match(text, m.start()).end()  # whole, also beyond the reach
+            first.setdefault(end, m.start())
+            last[end] = m.start()
+    spans = {(start, 3, end) for starts in (first, last) for end, start in starts.items()}
     return [s for s in spans if novelty.bytes_per_char(text, s[0], s[2]) >= least]
 
 
@@ -115,7 +121,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Spans are ``kind:start:end`` in code points, end exclusive, by start and then
     kind.  Null and empty texts have none.  Rows are scanned where they are read,
-    each by itself, so repeated rows repeat their result; other columns are ignored.
+    each by itself, so repeated rows repeat their result; other columns are ignored; no rows give no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

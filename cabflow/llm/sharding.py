@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from cabflow.sources.tables import read_table
 
@@ -87,6 +88,8 @@ def assign_shards(
     """
     data = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     key = F.col(id_col)
+    if isinstance(docs.schema[id_col].dataType, IntegralType):
+        key = key.cast("long")  # hashes depend on the type
     placed = docs.select(
         key.alias("doc_id"),
         (F.octet_length(data) + F.lit(1)).cast("long").alias("size"),

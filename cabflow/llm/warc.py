@@ -11,6 +11,7 @@ after a lost executor writes a new archive and leaves the old one unreferenced.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import re
 import uuid
@@ -39,12 +40,12 @@ def _urn(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
 
-def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool) -> bytes:
+def record_bytes(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool, date: str) -> bytes:
     """One gzip member with a response, or with a revisit record that carries no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http if revisit else http + payload
     head = [
-        "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {_urn(page_id)}",
+        "WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}", f"WARC-Record-ID: {_urn(page_id)}", f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{sha1_digest(payload)}", "Content-Type: application/http; msgtype=response",
     ]
     if url is not None:
@@ -83,6 +84,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     a page whose payload no page with an id has.  A null page is an empty payload.
     Other columns are ignored; no rows give an empty index.
     """
+    date = f"{dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
     source = pages.select(
         F.col(id_col).cast("long").alias("page_id"), F.col(url_col).alias("url"),
         F.coalesce(F.col(html_col).cast("binary"), F.lit(b"")).alias("payload"),
@@ -98,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
             for row in zip(*batch.columns, strict=True):
                 page, url, payload, first = (v.as_py() for v in row)
                 revisit = first is not None and page != first
-                data = record_bytes(page, url, payload, first, revisit)
+                data = record_bytes(page, url, payload, first, revisit, date)
                 if out is None or offset > ARCHIVE_BYTES:
                     if out:
                         out.close()
