@@ -22,31 +22,31 @@ from cabflow.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents without letters and those whose language stays unclear."""
-    found = identify(train(docs), spark, F.col("text"))
-    return docs.select(*docs.columns, found.alias("_language")).where(
-        (F.col("_language.lang") != UNKNOWN) & (F.col("_language.score") >= 0.5)
-    ).select(*docs.columns)
+    """Drops documents without letters, null texts included, and those whose language stays unclear."""
+    found = "language"
+    while found in docs.columns:
+        found += "_"
+    judged = docs.withColumn(found, identify(train(docs), spark, F.col("text")))
+    return judged.where((F.col(f"{found}.lang") != UNKNOWN) & (F.col(f"{found}.score") >= 0.5)).drop(found)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates.
 
-    Equal rows with one id become one row; rows without an id stay.
+    Equal rows with one id become one row; rows without an id stay, as do null and empty texts.
     """
     groups = group_near_duplicates(docs).checkpoint()
-    dropped = groups.where("not kept").select(F.col("doc_id").alias("_id"))
-    kept = docs.join(dropped, F.col("doc_id") == F.col("_id"), "left_anti")
-    repeated = groups.where("kept").groupBy(F.col("doc_id").alias("_id")).count().where("count > 1")
-    once = kept.join(repeated, F.col("doc_id") == F.col("_id"), "left_anti")
-    return once.unionByName(kept.join(repeated, F.col("doc_id") == F.col("_id"), "left_semi").distinct())
+    dropped = groups.where("not kept").select("doc_id")
+    kept = docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1")
+    once = kept.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_anti")
+    return once.unionByName(kept.join(repeated, docs["doc_id"] == repeated["doc_id"], "left_semi").distinct())
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
-    leaks = find_passages(docs, read_table(spark, tables_dir, "benchmark"))
-    leaks = leaks.select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col("doc_id") == F.col("_leak"), "left_anti")
+    """Drops documents that hold a passage of the benchmark; rows without an id or text stay."""
+    leaks = find_passages(docs, read_table(spark, tables_dir, "benchmark")).select("doc_id").distinct()
+    return docs.join(leaks, docs["doc_id"] == leaks["doc_id"], "left_anti")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
