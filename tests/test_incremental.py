@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from cabflow import catalog
 from cabflow.operators import incremental
+from cabflow.plans import loads
+from tests.conftest import rows_of, sql_rows
 
 T0 = dt.datetime(2024, 1, 1, 8, 0, 0)
 SCHEMA = "k int, t timestamp_ntz, v double"
@@ -82,3 +85,28 @@ def test_partition_swap_rewrites_only_affected_and_drops_emptied(spark):
     assert sorted(tuple(r) for r in spark.table(table).collect()) == [(3, d3), (10, d1), (11, d1)]
     parts = sorted(r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
     assert parts == ["d=2024-01-01", "d=2024-01-03"]
+
+
+def test_withdrawn_files_leave_no_trace_in_any_order(spark, tiny, monkeypatch):
+    one, other = "yellow_tripdata_2023-11.parquet", "yellow_tripdata_2023-12.parquet"
+    merged, turned = loads.merge_months(spark, tiny), loads.merge_months(spark, tiny)
+    whole = {r[0] for r in spark.table(merged.target).select("unique_row_id").collect()}
+    statements = catalog._swap_statements
+
+    def stop_halfway(*args):
+        yield from statements(*args)[:3]
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(catalog, "_swap_statements", stop_halfway)
+    with pytest.raises(KeyboardInterrupt):
+        loads.withdraw(spark, merged, one)
+    monkeypatch.undo()
+    spark.catalog.refreshTable(merged.target)
+    loads.withdraw(spark, merged, one)
+    once = rows_of(loads.withdraw(spark, merged, "never_loaded.parquet"))
+    assert once == rows_of(loads.withdraw(spark, merged, one)) == sql_rows(tiny, loads.WITHDRAW_FILE_SQL)[1]
+    both = rows_of(loads.withdraw(spark, merged, other))
+    loads.withdraw(spark, turned, other)
+    assert rows_of(loads.withdraw(spark, turned, one)) == both
+    loads.load_again(spark, merged, one)
+    assert {r.unique_row_id for r in loads.load_again(spark, merged, other).collect()} == whole
