@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from cabflow.operators.quality import Check, check_primary_key, check_report
 from cabflow.plans.products import avg_price_by_brand
 from cabflow.sources.json_feeds import json_records, project_with_default
+from cabflow.operators.retrieval import assemble_prompts
+from cabflow.plans.loads import infer_csv_types
+from cabflow.plans.products import product_brand_avg_price
+from cabflow.schemas import GREEN_HEADER, GREEN_NAMES
 from cabflow.sources.paged_api import PagedApiDataSource, read_paged_api, records_from_pages
 
 
@@ -73,3 +77,29 @@ def test_absent_and_null_brand_are_separate_groups(spark):
     assert str(got["N/A"]) == "10.00" and str(got[None]) == "20.50" and str(got["Acme"]) == "1.01"
     fields = project_with_default(items, ["brand", "price"]).orderBy("position").collect()
     assert [(r["brand"], r["price"]) for r in fields] == [("N/A", "10.0"), (None, "20.5"), ("Acme", "1.005"), ("Acme", "n/a")]
+
+
+def test_inferred_types_of_green_lines(spark):
+    def line(**fields):
+        return ",".join(str(fields.get(n, "")) for n in GREEN_NAMES)
+
+    rows = [GREEN_HEADER, line(VendorID=1, fare_amount="2.5", lpep_pickup_datetime="2024-01-01 10:00:00", trip_type="x"), line(VendorID=3_000_000_000, fare_amount=7, trip_type=1)]
+    lines = spark.createDataFrame([("f", i, row) for i, row in enumerate(rows)], "file_name string, line_no bigint, line string")
+    got = {r.column_name: (r.position, r.data_type, r.non_empty) for r in infer_csv_types(lines).collect()}
+    assert list(got) and set(got) == set(GREEN_NAMES)
+    assert got["VendorID"] == (1, "bigint", 2) and got["fare_amount"][1:] == ("double", 2) and got["trip_type"][1:] == ("string", 2)
+    assert got["lpep_pickup_datetime"][1:] == ("timestamp", 1) and got["ehail_fee"][1:] == ("string", 0)
+
+
+def test_prompts_hold_passages_in_rank_order(spark):
+    questions = spark.createDataFrame([(1, "Why?"), (2, "How?")], "question_id bigint, question string")
+    hits = spark.createDataFrame([(1, 2, 7, 0), (1, 1, 8, 3), (1, 10, 7, 1)], "question_id bigint, rank int, doc_id bigint, chunk_index int")
+    passages = spark.createDataFrame([(7, 0, "second"), (8, 3, "first"), (7, 1, "last"), (9, 9, "unused")], "doc_id bigint, chunk_index int, passage_text string")
+    got = {r.question_id: (r.n_passages, r.prompt) for r in assemble_prompts(questions, hits, passages, "Answer.").collect()}
+    assert got[1] == (3, "Answer.\n\nfirst\n\nsecond\n\nlast\n\nQuestion: Why?")
+    assert got[2][0] == 0 and got[2][1].startswith("Answer.") and got[2][1].endswith("Question: How?")
+
+
+def test_brands_come_in_order_of_price(spark, tiny):
+    rows = [(r.avg_price, r.brand) for r in product_brand_avg_price(spark, tiny).collect()]
+    assert len(rows) > 5 and rows == sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1] is None, r[1] or ""))
