@@ -140,6 +140,7 @@ def test_an_interval_reads_only_its_own_days(spark, tiny):
     runs = Layers.create(spark, tiny, "pruned")
     runs.ingest_raw("2024-01-01", "2024-01-31")
     runs.load_lookup()
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)  # shows the filters whole
     for table in (runs.raw, runs.staging):
         plan = _plan(in_interval(spark.table(table), "2024-01-10", "2024-01-12"))
         assert re.search(r"PartitionFilters: \[isnotnull\(pickup_date#\d+\), \(pickup_date#\d+ >= 2024-01-10\), \(pickup_date#\d+ <= 2024-01-12\)", plan)
