@@ -5,8 +5,12 @@ rotation they are cut into blocks of a few dimensions; at least one block of a l
 pair then holds no more than its proportional share of that distance.  Each block is
 range-joined on its own: rows meet if their first coordinates fall into the same or
 the next slice, and pairs within the block's share are checked in full, in double
-precision.  A pair is counted in the first block that admits it, so no list of pairs
+precision.  A pair is counted in the first block that admits it, so no list of all pairs
 is ever built; tasks return link counts and a spanning forest.
+
+A slice too large for one task is cut into parts, and each part is sent once for every
+part it meets.  Parts are therefore as large as a task's memory allows, and vectors
+travel in single precision where that holds their values exactly.
 """
 
 from __future__ import annotations
@@ -22,7 +26,8 @@ from cabflow.llm.graphs import connected_components, local_roots, whole_groups
 from cabflow.sources.tables import read_table
 
 BLOCKS = 4
-TILE_ROWS = 12_000
+TILE_ROWS, TILE_VALUES = 50_000, 3_200_000  # in one part of a slice
+HELD_PAIRS = 1 << 20
 PLACED = "class_id long, copies long, vector binary, home boolean, slice long"
 FOUND = "class_id long, links long, root long"
 
@@ -56,7 +61,7 @@ def _place(least: float):
                 rows = np.flatnonzero(sizes == size)
                 vectors = flat[starts[rows][:, None] + np.arange(size)]
                 turned, bounds, budgets = rotated(vectors.astype(float)), _bounds(size), _budgets(size, least)
-                raw = pa.array([v.tobytes() for v in vectors.astype(float)], pa.binary())
+                raw = pa.array([v.tobytes() for v in vectors], pa.binary())
                 for block, budget in enumerate(budgets):
                     at = np.floor(turned[:, bounds[block]] / np.sqrt(budget)).astype(np.int64)
                     for home in (True, False):
@@ -79,22 +84,38 @@ def _link(least: float):
                 group = table.slice(a, b - a)
                 ids, copies, part = (group.column(c).to_numpy() for c in ("class_id", "copies", "part"))
                 home = group.column("home").to_numpy()
-                vectors = np.frombuffer(b"".join(group.column("vector").to_pylist()), float).reshape(len(ids), -1)
-                block = (group.column("slice")[0].as_py() >> 32) % BLOCKS
+                size, block = divmod(group.column("slice")[0].as_py() >> 32, BLOCKS)
+                raw = b"".join(group.column("vector").to_pylist())
+                vectors = np.frombuffer(raw, f"f{len(raw) // (len(ids) * size)}").reshape(-1, size).astype(float)
                 lo, hi = group.column("lo")[0].as_py(), group.column("hi")[0].as_py()
-                x, y = _linked_pairs(vectors, home, None if lo == hi else part == hi, block, least)
-                links = np.bincount(x, copies[y], len(ids)) + np.bincount(y, copies[x], len(ids))
-                some = np.flatnonzero(links)
                 names, at = np.unique(ids, return_inverse=True)
-                roots = names[local_roots(len(names), at[x], at[y])][at]
+                links, roots = np.zeros(len(ids), np.int64), np.arange(len(names))
+                for x, y in _held(_linked_pairs(vectors, home, None if lo == hi else part == hi, block, least)):
+                    np.add.at(links, x, copies[y])
+                    np.add.at(links, y, copies[x])
+                    roots = local_roots(len(names), np.append(at[x], np.arange(len(names))), np.append(at[y], roots))
+                some = np.flatnonzero(links)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[some]), pa.array(links[some].astype(np.int64)), pa.array(roots[some])],
+                    [pa.array(ids[some]), pa.array(links[some]), pa.array(names[roots][at][some])],
                     names=["class_id", "links", "root"],
                 )
 
     return link
 
 
+def _held(pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The same pairs in few large pieces, never many more than ``HELD_PAIRS`` at a time."""
+    held, count = [], 0
+    for piece in pairs:
+        held.append(piece)
+        count += len(piece[0])
+        if count >= HELD_PAIRS:
+            yield tuple(map(np.concatenate, zip(*held, strict=True)))
+            held, count = [], 0
+    if count:
+        yield tuple(map(np.concatenate, zip(*held, strict=True)))
+
+
 def _sides(home: np.ndarray, upper: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row sets to compare: of one part all rows, of two parts the one with the other, never two visitors."""
     if upper is None:
@@ -114,7 +135,6 @@ def _linked_pairs(vectors, home, upper, block, least, step=1024):
     # One product gives squared distances: x.x + y.y - 2 x.y.
     left = np.hstack([small, squares, ones]).astype(np.float32)
     right = np.hstack([-2 * small, ones, squares]).astype(np.float32)
-    xs, ys = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for one, other in _sides(home, upper):
         same = np.array_equal(one, other)
         theirs = right[other].T.copy()
@@ -131,9 +151,22 @@ def _linked_pairs(vectors, home, upper, block, least, step=1024):
                     apart = np.add.reduceat((turned[a] - turned[b]) ** 2, bounds[:-1], axis=1) <= budgets
                     cosine = (vectors[a] * vectors[b]).sum(1) / (norms[a] * norms[b])
                     good = apart[:, block] & ~apart[:, :block].any(1) & (cosine >= least)
-                    xs.append(a[good])
-                    ys.append(b[good])
-    return np.concatenate(xs), np.concatenate(ys)
+                    if good.any():
+                        yield a[good], b[good]
+
+
+def _meeting_parts(placed: DataFrame) -> DataFrame:
+    """Rows of each slice, sent once for every part of the slice that theirs meets, itself included."""
+    size = F.floor(F.shiftright("slice", 32) / BLOCKS)
+    tiles = F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.count("*") * size / TILE_VALUES))
+    counts = placed.groupBy("slice").agg(tiles.alias("tiles"))
+    part = F.pmod(F.xxhash64("class_id"), F.col("tiles"))
+    return (
+        placed.join(counts, "slice").withColumn("part", part)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+        .withColumn("lo", F.least("part", "other")).withColumn("hi", F.greatest("part", "other"))
+        .drop("tiles", "other").repartition("slice", "lo", "hi").sortWithinPartitions("slice", "lo", "hi")
+    )
 
 
 def link_similar_vectors(vectors: DataFrame, least: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -145,22 +178,16 @@ def link_similar_vectors(vectors: DataFrame, least: float = 0.95, id_col: str =
     share their links; a row without an id links with its equals only.  Other columns
     are ignored; no rows give no rows.
     """
-    source = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("v"))
+    single = vectors.select(vector_col).schema[0].dataType.simpleString() == "array<float>"
+    values = F.col(vector_col).cast("array<float>" if single else "array<double>")
+    source = vectors.select(F.col(id_col).cast("long").alias("vec_id"), values.alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
     usable = source.withColumn("v", F.when(finite, F.col("v")))
     classes = (
         usable.where("v is not null").groupBy("v").agg(F.min("vec_id").alias("class_id"), F.count("*").alias("copies")).checkpoint()
     )
     placed = classes.where("class_id is not null").select("class_id", "copies", "v").mapInArrow(_place(least), PLACED)
-    counts = placed.groupBy("slice").agg(F.ceil(F.count("*") / TILE_ROWS).alias("tiles"))
-    part = F.pmod(F.xxhash64("class_id"), F.col("tiles"))
-    met = (
-        placed.join(counts, "slice").withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-        .withColumn("lo", F.least("part", "other")).withColumn("hi", F.greatest("part", "other"))
-        .drop("tiles", "other").repartition("slice", "lo", "hi").sortWithinPartitions("slice", "lo", "hi")
-    )
-    found = met.mapInArrow(_link(least), FOUND).checkpoint()
+    found = _meeting_parts(placed).mapInArrow(_link(least), FOUND).checkpoint()
     links = found.groupBy("class_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select(F.col("class_id").alias("a"), F.col("root").alias("b")))
     of_class = (

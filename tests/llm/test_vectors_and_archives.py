@@ -33,6 +33,23 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert similar_vectors.link_similar_vectors(frame.where("false")).count() == 0
 
 
+def test_single_precision_links_like_double(spark, monkeypatch):
+    monkeypatch.setattr(similar_vectors, "TILE_ROWS", 40)
+    monkeypatch.setattr(similar_vectors, "HELD_PAIRS", 50)
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(5, 8))
+    rows = [(i, (base[i % 5] + rng.normal(size=8) * 0.2).astype(np.float32).tolist()) for i in range(200)]
+    single, double = (spark.createDataFrame(rows, f"vec_id long, embedding array<{t}>") for t in ("float", "double"))
+    links = [sorted(map(tuple, similar_vectors.link_similar_vectors(f).collect())) for f in (single, double)]
+    assert links[0] == links[1] and max(r[1] for r in links[0]) > 5
+
+
+def test_large_slices_are_sent_in_few_copies(spark):
+    size_and_block = 16 * similar_vectors.BLOCKS
+    placed = spark.range(120_000).selectExpr("id AS class_id", f"shiftleft({size_and_block}L, 32) + 7 AS slice")
+    assert similar_vectors._meeting_parts(placed).count() == 3 * 120_000
+
+
 def test_groups_of_long_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(5, 5), (None, 3), (200, 201)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
