@@ -8,14 +8,18 @@ from pyspark.sql.types import StructType
 
 
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
-                max_files_per_trigger: int | None = 1) -> DataFrame:
+                max_files_per_trigger: int | None = 1, max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Rows of the files arriving at ``path`` (a folder, a glob or one file), oldest first.
 
-    ``max_files_per_trigger=1`` makes every arriving file its own micro-batch.
+    ``max_files_per_trigger=1`` makes every arriving file its own micro-batch; ``None`` takes
+    all that have arrived, or as many as ``max_bytes_per_trigger`` allows.  Each micro-batch
+    has a cost of its own, so a job over many small files should not take them singly.
     """
     r = spark.readStream.format(fmt).schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        r = r.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return r.load(path)
 
 

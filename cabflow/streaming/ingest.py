@@ -1,7 +1,7 @@
 """Newly arrived yellow monthly files merged into the fingerprinted target.
 
-Each micro-batch holds the files that arrived since the last one; they are merged
-one file at a time, in arrival order (manifest publication time, then name),
+Each run takes all files that arrived since the last one as one micro-batch, so a monthly
+file delivered in several parts is still one unit.  They are merged one file at a time, in arrival order (manifest publication time, then name),
 exactly as the monthly merge load does: rows whose fingerprint the target lacks
 are inserted, repeats within the file included.  Progress is checkpointed by the
 file source.  Replaying a batch after a stop is harmless: a file merged before
@@ -41,7 +41,7 @@ def ingest_files(spark: SparkSession, source: str, schema, manifest: DataFrame,
     target = _yellow_target(spark, db, folder)
     manifest = manifest.select("file_name", "published_at")
     query = (
-        file_stream(spark, source, schema).writeStream.option("checkpointLocation", checkpoint)
+        file_stream(spark, source, schema, max_files_per_trigger=None).writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_merge_files(spark, target, manifest)).trigger(availableNow=True).start()
     )
     run_available(query)

@@ -81,6 +81,15 @@ def test_ingest_restart_equals_monthly_merge(spark, tiny, scratch):
     assert rows_of(out) == rows_of(loads.monthly_merge_load(spark, tiny))
 
 
+def test_ingest_takes_a_file_in_parts_as_one(spark, tiny, scratch):
+    yellow = read_table(spark, tiny, "yellow_trips")
+    _drop(yellow.unionAll(yellow).repartition(4), scratch, 0)
+    db, folder = catalog.run_database(spark, "ingest_parts_test")
+    out = ingest_files(spark, f"{scratch}/*", yellow.schema, read_table(spark, tiny, "monthly_files"), db, folder, f"{folder}/ckpt")
+    merged = loads.monthly_merge_load(spark, tiny)
+    assert rows_of(out) == rows_of(merged.unionAll(merged))
+
+
 def test_late_and_corrected_trips(spark, scratch):
     manifest = spark.createDataFrame(  # made-up files for the test: January's, February's, then January's again
         [("jan", "yellow", dt.date(2024, 1, 1), dt.datetime(2024, 2, 1)), ("feb", "yellow", dt.date(2024, 2, 1), dt.datetime(2024, 3, 1)),
