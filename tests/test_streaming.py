@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,14 @@ def test_late_and_corrected_trips(spark, scratch):
             out = maintain_corrections(spark, f"{folder}/in/*", spark.createDataFrame([], schema).schema, manifest, db, folder, f"{folder}/ckpt")
         got = [(f"{r.hour:%m-%d}", r.late_trips, r.corrected_trips, str(r.first_amount), str(r.current_amount), str(r.amount_change)) for r in out.orderBy("hour").collect()]
         assert got == expected
+
+
+def _batches(checkpoint):
+    return sum(name.isdigit() for name in os.listdir(f"{checkpoint.removeprefix('file:')}/commits"))
+
+
+def test_dedupe_takes_small_files_together(spark, tiny, scratch):
+    yellow = read_table(spark, tiny, "yellow_trips").limit(50)
+    _drop(yellow.repartition(3), f"{scratch}/in", 0)
+    dedupe_stream(spark, f"{scratch}/in/*", yellow.schema, f"{scratch}/out", f"{scratch}/ckpt")
+    assert _batches(f"{scratch}/ckpt") == 1
