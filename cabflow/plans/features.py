@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabflow.operators.aggregates import exact_sum
+from cabflow.operators.aggregates import whole_cents
 from cabflow.plans import trips as T
 
 OUT = ["VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID"]
@@ -16,7 +16,8 @@ def zone_traffic(trips: DataFrame, minutes: int) -> DataFrame:
 
     Events are added up per zone and instant first.  Each instant then goes to its own
     stretch of time and to the next one, so a busy zone is spread over tasks and every time
-    still sees all that came before it.
+    still sees all that came before it.  In the next stretch it is taken off again when it
+    is no longer recent, so running totals suffice and dense traffic costs no more per row.
     """
     span = minutes * 60_000_000
     start, end = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime"))
@@ -28,16 +29,29 @@ def zone_traffic(trips: DataFrame, minutes: int) -> DataFrame:
         return F.struct(*[value.alias(name) for name, value in values.items()])
 
     events = F.array(event("PULocationID", start, pickup=1), event("DOLocationID", end, dropoff=1), event("PULocationID", end, driven=drive))
+    miles, cents = F.col("miles").cast("double"), whole_cents(F.col("miles").cast("double"))
+    finite = F.abs(miles) < float("inf")
     instants = trips.select(F.inline(events)).where("at is not null").groupBy("zone", "at").agg(
-        F.sum("pickup").alias("pickups"), F.sum("dropoff").alias("dropoffs"), exact_sum(F.col("miles")).alias("miles"), F.sum("micros").alias("micros")
+        F.sum("pickup").alias("pickups"), F.sum("dropoff").alias("dropoffs"), F.sum("micros").alias("micros"),
+        F.sum(cents).alias("cents"), F.sum(F.when(finite, miles - cents / 100.0)).alias("rest"),
+        F.count_if(~finite & ~(miles < 0)).alias("endless"), F.count_if(~finite & ~((miles > 0) & ~F.isnan(miles))).alias("below"),
     )
     own = (F.col("at") - F.pmod("at", F.lit(span))) / span
-    placed = instants.withColumn("home", F.explode(F.array(F.lit(True), F.lit(False)))).withColumn("stretch", F.when(F.col("home"), own).otherwise(own + 1))
-    before = Window.partitionBy("zone", "stretch").orderBy("at").rangeBetween(-span, -1)
+    values = ["pickups", "dropoffs", "micros", "cents", "rest", "endless", "below"]
+
+    def place(home: bool, stretch: Column, at: Column, sign: int) -> Column:
+        signed = [(F.col(v) * sign).alias(v) for v in values]
+        return F.struct("zone", F.lit(home).alias("home"), stretch.alias("stretch"), at.alias("at"), *signed)
+
+    at = F.col("at")
+    placed = instants.select(F.inline(F.array(place(True, own, at, 1), place(False, own + 1, at, 1), place(False, own + 1, at + span, -1))))
+    before = Window.partitionBy("zone", "stretch").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    recent = {v: F.coalesce(F.sum(v).over(before), F.lit(0)) for v in values}
+    # Infinite distances and NaN cannot be taken off a total again, so they are counted.
+    odd = F.when(recent["endless"] > 0, float("inf")).otherwise(0.0) + F.when(recent["below"] > 0, float("-inf")).otherwise(0.0)
     return placed.select(
-        "zone", "at", "home", "pickups", F.coalesce(F.sum("pickups").over(before), F.lit(0)).alias("recent_pickups"),
-        F.coalesce(F.sum("dropoffs").over(before), F.lit(0)).alias("recent_dropoffs"),
-        F.try_divide(F.sum("miles").over(before), F.sum("micros").over(before) / 3_600_000_000).alias("recent_speed"),
+        "zone", "at", "home", "pickups", recent["pickups"].alias("recent_pickups"), recent["dropoffs"].alias("recent_dropoffs"),
+        F.try_divide(recent["cents"] / 100.0 + recent["rest"] + odd, recent["micros"] / 3_600_000_000).alias("recent_speed"),
     ).where("home and pickups > 0").drop("home", "pickups")
 
 
