@@ -92,7 +92,7 @@ def maintain_corrections(spark: SparkSession, source: str, schema, manifest: Dat
     versions = catalog.create_table(spark, f"{db}.trip_versions", VERSION_COLUMNS, f"{folder}/trip_versions", ["day"])
     result = catalog.create_table(spark, f"{db}.late_revenue", RESULT_COLUMNS, f"{folder}/late_revenue", ["day"])
     query = (
-        file_stream(spark, source, schema).writeStream.option("checkpointLocation", checkpoint)
+        file_stream(spark, source, schema, max_files_per_trigger=None, max_bytes_per_trigger=2 << 30).writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_merge_files(spark, versions, result, manifest)).trigger(availableNow=True).start()
     )
     run_available(query)
