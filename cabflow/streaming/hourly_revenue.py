@@ -55,7 +55,7 @@ def maintain_hourly_revenue(spark: SparkSession, source: str, schema, table: str
     """Processes every file that has arrived at ``source`` and returns the result table."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     catalog.create_table(spark, table, RESULT_COLUMNS, table_path, ["day"])
-    totals = hourly_totals(file_stream(spark, source, schema))
+    totals = hourly_totals(file_stream(spark, source, schema, max_files_per_trigger=None, max_bytes_per_trigger=2 << 30))
     query = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
