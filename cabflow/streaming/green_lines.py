@@ -41,7 +41,7 @@ def parse_green_stream(spark: SparkSession, source: str, schema, sink: str, quar
                        checkpoint: str) -> tuple[DataFrame, DataFrame]:
     """Processes every arrived line file; returns (trips, quarantined lines) as written."""
     use_utc(spark)
-    lines = file_stream(spark, source, schema).select("file_name", "line_no", "line")
+    lines = file_stream(spark, source, schema, max_files_per_trigger=None, max_bytes_per_trigger=2 << 30).select("file_name", "line_no", "line")
     query = (
         classify_green_lines(lines).writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(_write_both(sink, quarantine)).trigger(availableNow=True).start()
