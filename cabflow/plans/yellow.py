@@ -120,10 +120,12 @@ def fare_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The table is shuffled once, on the five-column trip key: the per-combination
     counts and the per-trip fare range are both computed inside that partitioning
-    (nulls in the key group together, as in a window).
+    (nulls in the key group together, as in a window).  The number of partitions grows
+    with the table, so that none outgrows a task's memory.
     """
     y = T.yellow(spark, tables_dir).select(*TRIP_KEY, "source_file", "fare_amount", "total_amount")
-    combos = y.repartition(*[F.col(c) for c in TRIP_KEY]).groupBy(
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 8 * y.rdd.getNumPartitions())
+    combos = y.repartition(parts, *[F.col(c) for c in TRIP_KEY]).groupBy(
         *TRIP_KEY, "source_file", "fare_amount", "total_amount"
     ).agg(F.count(F.lit(1)).alias("n_copies"))
     w = Window.partitionBy(*TRIP_KEY)
