@@ -78,15 +78,16 @@ def truncate_table(spark: SparkSession, table: str) -> str:
     return table
 
 
-def append_table(spark: SparkSession, batch: DataFrame, table: str) -> str:
+def append_table(spark: SparkSession, batch: DataFrame, table: str, gathered: bool = False) -> str:
     """Adds rows (duplicates kept); the session's file listing of the table is refreshed.
 
     Rows of a partitioned table are rebalanced on the partition columns first, so a
     partition gets few files instead of one per task (large partitions still split).
+    ``gathered`` rows already lie together by partition and are written where they are.
     """
     rows = _in_table_order(spark, batch, table)
     parts = partition_columns(spark, table)
-    if parts:
+    if parts and not gathered:
         rows = rows.hint("rebalance", *parts)
     rows.write.insertInto(table)
     spark.catalog.refreshTable(table)

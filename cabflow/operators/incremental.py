@@ -22,6 +22,16 @@ def merge_insert_new(target: DataFrame, batch: DataFrame, key: str) -> DataFrame
     return batch.join(target.select(key), key, "left_anti")
 
 
+def keys_in_both(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Keys of the target, among them all that the batch has too, to leave those out of the batch.
+
+    Only keys and hashes are shuffled, no whole rows.  A key whose hash alone is in the batch may
+    be among them, which does no harm: it equals no key of the batch.
+    """
+    hashes = batch.select(F.xxhash64(key).alias("_hash")).hint("merge")  # a whole month is too much to broadcast
+    return target.select(key).join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
+
+
 def earliest_load_rows(rows: DataFrame, key: str, load_order: str) -> DataFrame:
     """Rows that loading in ``load_order`` (one load at a time with ``merge_insert_new``)
     would insert into an empty target: every row of the earliest load holding a key.

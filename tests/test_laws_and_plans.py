@@ -179,3 +179,26 @@ def test_questions_on_the_mart_read_only_their_months(spark, tiny, capsys):
     december = revenue.monthly_trip_total_job(spark, tiny, "yellow", "2023-12").collect()
     whole = revenue.monthly_trip_total(revenue.zone_revenue_mart_frame(spark, tiny), "yellow", "2023-12").collect()
     assert december == whole and december[0].total_trips > 0
+
+
+@pytest.mark.parametrize("most_sent", [0, 1000])
+def test_merge_leaves_out_known_trips_without_shuffling_whole_rows(spark, monkeypatch, most_sent):
+    from cabflow import catalog
+
+    db, folder = catalog.run_database(spark, "merge_law")
+    columns = [("unique_row_id", "string"), ("fare", "int"), ("pickup_date", "date")]
+    target = catalog.create_table(spark, f"{db}.trips", columns, f"{folder}/trips", ["pickup_date"])
+    schema = "unique_row_id string, fare int, pickup_date date"
+    day, next_day = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    plans, append = [], catalog.append_table
+    monkeypatch.setattr(loads, "MOST_SENT", most_sent)
+    monkeypatch.setattr(catalog, "append_table", lambda spark, rows, *a: plans.append(_plan(rows)) or append(spark, rows, *a))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loads.merge_new_rows(spark, spark.createDataFrame([("a", 1, day), ("a", 2, day), ("b", 3, next_day)], schema), target, True)
+        loads.merge_new_rows(spark, spark.createDataFrame([("a", 4, day), ("c", 5, day), ("c", 5, day), ("b", 6, next_day)], schema), target, True)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert rows_of(spark.table(target).select("unique_row_id", "fare")) == [("a", 1), ("a", 2), ("b", 3), ("c", 5), ("c", 5)]
+    if most_sent:
+        assert all(re.search("BroadcastHashJoin.*LeftAnti", plan) for plan in plans)
