@@ -181,6 +181,12 @@ def test_questions_on_the_mart_read_only_their_months(spark, tiny, capsys):
     assert december == whole and december[0].total_trips > 0
 
 
+def test_training_partitions_are_even_and_bounded(spark):
+    dealt = model.in_even_partitions(spark.range(5000).coalesce(1), most=100)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 5000 and len(sizes) == 50 and max(sizes) < 200
+
+
 @pytest.mark.parametrize("most_sent", [0, 1000])
 def test_merge_leaves_out_known_trips_without_shuffling_whole_rows(spark, monkeypatch, most_sent):
     from cabflow import catalog
