@@ -142,7 +142,7 @@ def table_location(spark: SparkSession, table: str) -> str:
 
 
 def replace_partitions(spark: SparkSession, table: str, part_col: str, new_rows: DataFrame,
-                       affected: Iterable) -> list:
+                       affected: Iterable, gathered: bool = False) -> list:
     """Replaces the partitions ``affected`` of ``table`` with ``new_rows`` (copy-on-write).
 
     ``new_rows`` must hold the complete new contents of exactly those partitions
@@ -153,13 +153,16 @@ def replace_partitions(spark: SparkSession, table: str, part_col: str, new_rows:
     Each existing partition moves from its old folder to its new one in a single step,
     and only emptied ones are dropped.  A swap that is stopped leaves some partitions
     old and some new; applying the same batch again completes it.
+
+    ``gathered`` rows already lie together by partition and are written where they are.
     """
     affected = sorted(set(affected))
     if not affected:
         return []
     side = f"{table_location(spark, table)}/_v-{uuid.uuid4().hex[:10]}"
-    # rebalance: rows of a partition go to few tasks (few files), large ones still split
-    rows = _in_table_order(spark, new_rows, table).hint("rebalance", part_col)
+    rows = _in_table_order(spark, new_rows, table)
+    if not gathered:  # rows of a partition go to few tasks (few files), large ones still split
+        rows = rows.hint("rebalance", part_col)
     rows.write.mode("errorifexists").partitionBy(part_col).parquet(side)
     present_text = written_partitions(spark, side, part_col)
     present = {v for v in affected if _text(v) in present_text}

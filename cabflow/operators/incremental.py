@@ -22,14 +22,22 @@ def merge_insert_new(target: DataFrame, batch: DataFrame, key: str) -> DataFrame
     return batch.join(target.select(key), key, "left_anti")
 
 
-def keys_in_both(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Keys of the target, among them all that the batch has too, to leave those out of the batch.
+def hashes_in_both(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The 64-bit hashes (``key_hash``) that keys of the target and of the batch share, each once.
 
-    Only keys and hashes are shuffled, no whole rows.  A key whose hash alone is in the batch may
-    be among them, which does no harm: it equals no key of the batch.
+    Nothing but hashes is shuffled, which takes a third of what textual keys take.
     """
-    hashes = batch.select(F.xxhash64(key).alias("_hash")).hint("merge")  # a whole month is too much to broadcast
-    return target.select(key).join(hashes, F.xxhash64(key) == F.col("_hash"), "left_semi")
+    ours, theirs = (side.select(F.xxhash64(key).alias("key_hash")) for side in (target, batch))
+    return ours.join(theirs.hint("merge"), "key_hash", "left_semi").distinct()  # a whole month is too much to broadcast
+
+
+def keys_with_hashes(target: DataFrame, hashes: DataFrame, key: str) -> DataFrame:
+    """Keys of the target that have one of the hashes, each once.
+
+    With the hashes of ``hashes_in_both`` these are all keys that the batch has too.  A key whose hash alone
+    is in the batch may be among them, which does no harm: it equals no key of the batch.
+    """
+    return target.select(key).join(hashes, F.xxhash64(key) == F.col("key_hash"), "left_semi").distinct()
 
 
 def earliest_load_rows(rows: DataFrame, key: str, load_order: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cabflow.operators import incremental
 from cabflow.operators.retrieval import chunk_texts, top_k_similar
 from cabflow.plans import approx, forhire, loads, model, revenue, yellow
 from cabflow.plans.layers import Layers, in_interval
@@ -208,3 +209,26 @@ def test_merge_leaves_out_known_trips_without_shuffling_whole_rows(spark, monkey
     assert rows_of(spark.table(target).select("unique_row_id", "fare")) == [("a", 1), ("a", 2), ("b", 3), ("c", 5), ("c", 5)]
     if most_sent:
         assert all(re.search("BroadcastHashJoin.*LeftAnti", plan) for plan in plans)
+
+
+def test_finding_known_trips_shuffles_hashes_alone(spark):
+    target, batch = (spark.createDataFrame([(k, 1) for k in keys], "unique_row_id string, fare int") for keys in ("aab", "acc"))
+    with loads.shared_fingerprints(target, batch) as (shared, few):
+        assert few and rows_of(shared) == [("a",)]
+    moved = re.findall(r"Exchange hashpartitioning\((.*?)#", _plan(incremental.hashes_in_both(target, batch, "unique_row_id")))
+    assert moved and set(moved) == {"key_hash"}
+
+
+def test_withdrawing_a_file_shuffles_no_rows_that_stay(spark, tiny, monkeypatch):
+    from cabflow import catalog
+
+    merged, written, replace = loads.merge_months(spark, tiny), [], catalog.replace_partitions
+
+    def replace_and_tell(spark, table, column, rows, days, gathered=False):
+        written.append((gathered, _plan(rows)))
+        return replace(spark, table, column, rows, days, gathered)
+
+    monkeypatch.setattr(catalog, "replace_partitions", replace_and_tell)
+    loads.withdraw(spark, merged, "yellow_tripdata_2023-11.parquet")
+    (gathered, plan), = written
+    assert gathered and "FileScan" in plan.split("Union", 1)[1].split("Exchange", 1)[0]
