trip_traffic_features: sort fewer rows in smaller partitions

Symptom: the running totals per zone spilled to disk when a task had little memory.
Evidence: over 2.75 million trips, with a heap of 1 GB for 4 tasks, 727 MB were spilled by Spark's event log, 448 of them in the sort before the running totals. Each instant was sorted three times, and partitions were merged by their shuffled size, which is a fraction of their size in memory.
Fix: a stretch of time starts from the total of the one before, so each instant is sorted twice; the partitions keep the session's number instead of being merged.
Effect: at 1 GB of input CPU 1721 -> 1314 s, shuffle 8.71 -> 6.98 GB, spill 1.39 -> 1.39 GB, read 0.81 -> 0.81 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 885 -> 885 MB; at 6 GB of input CPU 8027 -> 6923 s, shuffle 48.96 -> 39.41 GB, spill 35.57 -> 8.41 GB, read 4.85 -> 4.85 GB, longest task 49 -> 42 s, peak JVM execution memory of a task 1174 -> 1174 MB; with hot keys, at 1 GB of input CPU 1422 -> 1316 s, shuffle 8.36 -> 6.72 GB, spill 1.35 -> 1.35 GB, read 0.80 -> 0.80 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 885 -> 885 MB.

@@ -16,8 +16,9 @@ def zone_traffic(trips: DataFrame, minutes: int) -> DataFrame:
 
     Events are added up per zone and instant first.  Each instant then goes to its own
     stretch of time and to the next one, so a busy zone is spread over tasks and every time
-    still sees all that came before it.  In the next stretch it is taken off again when it
-    is no longer recent, so running totals suffice and dense traffic costs no more per row.
+    still sees all that came before it.  The next stretch begins with the total of what came
+    over and takes each instant off when it is no longer recent, so running totals suffice,
+    dense traffic costs no more per row, and a task sorts each instant twice at most.
     """
     span = minutes * 60_000_000
     start, end = (F.unix_micros(F.col(c).cast("timestamp")) for c in ("tpep_pickup_datetime", "tpep_dropoff_datetime"))
@@ -36,7 +37,7 @@ def zone_traffic(trips: DataFrame, minutes: int) -> DataFrame:
         F.sum(cents).alias("cents"), F.sum(F.when(finite, miles - cents / 100.0)).alias("rest"),
         F.count_if(~finite & ~(miles < 0)).alias("endless"), F.count_if(~finite & ~((miles > 0) & ~F.isnan(miles))).alias("below"),
     )
-    own = (F.col("at") - F.pmod("at", F.lit(span))) / span
+    own = ((F.col("at") - F.pmod("at", F.lit(span))) / span).cast("bigint")
     values = ["pickups", "dropoffs", "micros", "cents", "rest", "endless", "below"]
 
     def place(home: bool, stretch: Column, at: Column, sign: int) -> Column:
@@ -44,9 +45,15 @@ def zone_traffic(trips: DataFrame, minutes: int) -> DataFrame:
         return F.struct("zone", F.lit(home).alias("home"), stretch.alias("stretch"), at.alias("at"), *signed)
 
     at = F.col("at")
-    placed = instants.select(F.inline(F.array(place(True, own, at, 1), place(False, own + 1, at, 1), place(False, own + 1, at + span, -1))))
-    before = Window.partitionBy("zone", "stretch").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    recent = {v: F.coalesce(F.sum(v).over(before), F.lit(0)) for v in values}
+    placed = instants.select(F.inline(F.array(place(True, own, at, 1), place(False, own + 1, at + span, -1))))
+    # A set number is not reduced at run time: these rows are small when shuffled, but several times larger when sorted.
+    partitions = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = placed.repartition(partitions, "zone", "stretch")
+    in_order = Window.partitionBy("zone", "stretch").orderBy("at")
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    came_over = {v: F.coalesce(F.sum(F.when(~F.col("home"), -F.col(v))).over(whole), F.lit(0)) for v in values}
+    recent = {v: came_over[v] + F.coalesce(F.sum(v).over(before), F.lit(0)) for v in values}
     # Infinite distances and NaN cannot be taken off a total again, so they are counted.
     odd = F.when(recent["endless"] > 0, float("inf")).otherwise(0.0) + F.when(recent["below"] > 0, float("-inf")).otherwise(0.0)
     return placed.select(

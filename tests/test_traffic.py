@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from cabflow.plans.features import zone_traffic
 
@@ -18,3 +19,15 @@ def test_recent_traffic_is_a_running_total(spark):
     got = [tuple(r)[2:] for r in traffic.orderBy("at").collect()]
     assert got == [(0, 0, None), (1, 1, float("inf")), (0, 1, 12.0), (1, 1, 18.0)]
     assert "unboundedpreceding" in traffic._jdf.queryExecution().toString().lower()
+
+
+def test_an_instant_is_sorted_twice_at_most(spark):
+    start = dt.datetime(2024, 1, 1, 8)
+    rows = [(start, start + dt.timedelta(minutes=10), 1, 2, 1.0)]  # a made-up trip: three instants
+    traffic = zone_traffic(spark.createDataFrame(rows, "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, PULocationID int, DOLocationID int, trip_distance double"), 60)
+    assert [tuple(r) for r in traffic.select("zone", "recent_pickups", "recent_dropoffs", "recent_speed").collect()] == [(1, 0, 0, None)]
+    plan = traffic._jdf.queryExecution().optimizedPlan().toString()
+    placed = next(line for line in plan.splitlines() if "Generate inline" in line and "stretch" in line)
+    assert placed.count("stretch,") == 2
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*)", traffic._jdf.queryExecution().executedPlan().toString())
+    assert [("REPARTITION_BY_NUM" in x) for x in shuffles if "stretch" in x] == [True]
